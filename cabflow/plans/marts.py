@@ -146,3 +146,8 @@ def slow_dropoff_zones(
     month_rows = month_rows.join(names, month_rows["pickup_zone"] == names["_name"], "left_semi")
     ranked = dense_rank_desc(route_travel_time_p90(month_rows, exact=True), "trip_duration_p90", ["pk_year", "pk_month", "pickup_zone"], "percentile_rank")
     return ranked.where(F.col("percentile_rank") == n).select("dropoff_zone").distinct()
+
+
+def nth_slowest_dropoff_zones(route_ranks: DataFrame, n: int = 2) -> DataFrame:
+    """Per pickup zone name and month, the distinct drop-off zones of routes at dense rank ``n``."""
+    return route_ranks.where(F.col("percentile_rank") == n).select("pk_year", "pk_month", "pickup_zone", "dropoff_zone").distinct()

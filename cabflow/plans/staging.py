@@ -157,3 +157,8 @@ def stage_yellow_trips_tolerant(raw: DataFrame) -> DataFrame:
     problems = yellow_problems(raw)
     usable = raw.where(~F.array_contains(problems, "bad_vendor") & ~F.array_contains(problems, "bad_time") & ~F.array_contains(problems, "bad_amount"))
     return stage_yellow_trips(usable)
+
+
+def keyed_raw(raw: DataFrame, pickup: str) -> DataFrame:
+    """Raw rows with a vendor, plus the converted ``vendorid`` and ``pickup_datetime`` staging groups by."""
+    return filter_not_null(raw, "VendorID").withColumns({"vendorid": cast_int("VendorID"), "pickup_datetime": cast_timestamp(pickup)})

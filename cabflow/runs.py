@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import core, marts, staging
+from cabflow.plans import checks, core, marts, reports, staging
 from cabflow.sources import TripFeeds
 
 
@@ -110,3 +110,158 @@ def route_travel_time_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def slow_dropoff_zones(spark: SparkSession, folder: str) -> DataFrame:
     return marts.slow_dropoff_zones(_fhv_zone_trips(spark, folder), _zone_dim(spark, folder))
+
+
+def monthly_fare_percentiles_all_months(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_fare_percentiles_all_months(_tagged(spark, folder))
+
+
+def nth_slowest_dropoff_zones_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.nth_slowest_dropoff_zones(route_travel_time_ranks(spark, folder))
+
+
+def busiest_fhv_routes_top10(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.busiest_fhv_routes(marts.route_travel_time_p90(_fhv_zone_trips(spark, folder)), 10)
+
+
+# --- data checks -----------------------------------------------------------------------------
+
+
+def taxi_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.taxi_quality_report(_green(spark, folder), _yellow(spark, folder), _feeds(spark, folder).zones())
+
+
+def check_zone_references(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_zone_references(_green(spark, folder), _yellow(spark, folder), _feeds(spark, folder).zones())
+
+
+def check_payment_type_accepted(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_payment_type_accepted(_green(spark, folder), _yellow(spark, folder))
+
+
+def duplicate_tripids(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.duplicate_tripids(_green(spark, folder), _yellow(spark, folder))
+
+
+def quarantine_unparseable_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.quarantine_yellow_trips(_feeds(spark, folder).yellow())
+
+
+# --- reports ---------------------------------------------------------------------------------
+
+
+def null_vendor_rows(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = _feeds(spark, folder)
+    return reports.null_vendor_rows(feeds.green(), feeds.yellow())
+
+
+def out_of_range_pickups(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = _feeds(spark, folder)
+    return reports.out_of_range_pickups(feeds.green(), feeds.yellow(), feeds.fhv())
+
+
+def dedup_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = _feeds(spark, folder)
+    green, yellow = feeds.green(), feeds.yellow()
+    return reports.dedup_loss_report(staging.keyed_raw(green, "lpep_pickup_datetime"), green.columns, core.GREEN_LABEL).unionByName(
+        reports.dedup_loss_report(staging.keyed_raw(yellow, "tpep_pickup_datetime"), yellow.columns, core.YELLOW_LABEL)
+    )
+
+
+def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = _feeds(spark, folder)
+    return reports.raw_column_profile(
+        {"taxi_zones": feeds.zones(), "green_trips": feeds.green(), "yellow_trips": feeds.yellow(), "fhv_trips": feeds.fhv()}
+    )
+
+
+def shared_zone_names(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.shared_zone_names(_feeds(spark, folder).zones())
+
+
+def daily_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_trip_counts(_green(spark, folder), _yellow(spark, folder), _fhv(spark, folder))
+
+
+def monthly_trip_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_trip_growth(_green(spark, folder), _yellow(spark, folder), _fhv(spark, folder))
+
+
+def hourly_pickups_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hourly_pickups_by_zone(_green(spark, folder), _yellow(spark, folder), _fhv(spark, folder))
+
+
+def quarterly_revenue_growth_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.quarterly_revenue_growth_by_calendar(_green(spark, folder), _yellow(spark, folder))
+
+
+def monthly_service_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_service_summary(_tagged(spark, folder))
+
+
+def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_mix_by_month(_tagged(spark, folder))
+
+
+def refund_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.refund_trips_by_month(_tagged(spark, folder))
+
+
+def taxi_duration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.taxi_duration_anomalies(_tagged(spark, folder))
+
+
+def fhv_duration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fhv_duration_anomalies(_fhv(spark, folder))
+
+
+def fact_zone_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fact_zone_coverage(_tagged(spark, folder), _zone_dim(spark, folder))
+
+
+def fhv_zone_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fhv_zone_coverage(_fhv(spark, folder), _zone_dim(spark, folder))
+
+
+def trips_per_pickup_zone_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.trips_per_pickup_zone_month(_fact(spark, folder))
+
+
+def top_revenue_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_revenue_pickup_zones(reports.trips_per_pickup_zone_month(_fact(spark, folder)), 10)
+
+
+def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.borough_flow_matrix(_fact(spark, folder))
+
+
+def revenue_by_pickup_borough_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_pickup_borough_quarter(_fact(spark, folder))
+
+
+def service_zone_trip_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.service_zone_trip_mix(_fact(spark, folder), _zone_dim(spark, folder))
+
+
+def borough_fare_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.borough_fare_percentiles(_fact(spark, folder))
+
+
+def taxi_route_travel_time_p90(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.taxi_route_travel_time_p90(_fact(spark, folder))
+
+
+def all_service_zone_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.all_service_zone_volume(_fact(spark, folder), _fhv_zone_trips(spark, folder))
+
+
+def fhv_base_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fhv_base_monthly_volume(_fhv(spark, folder))
+
+
+def fhv_affiliation_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fhv_affiliation_mismatch(_fhv(spark, folder))
+
+
+def fhv_pickups_per_zone_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fhv_pickups_per_zone_month(_fhv_zone_trips(spark, folder))
