@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import checks, core, marts, reports, staging
+from cabflow.plans import checks, core, marts, previews, reports, staging, travel_time_model
 from cabflow.sources import TripFeeds
 
 
@@ -265,3 +265,33 @@ def fhv_affiliation_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def fhv_pickups_per_zone_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fhv_pickups_per_zone_month(_fhv_zone_trips(spark, folder))
+
+
+# --- approximate, sampled and learned ----------------------------------------------------------
+
+
+def approx_monthly_fare_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return previews.approx_monthly_fare_percentiles(_tagged(spark, folder))
+
+
+def approx_route_travel_time_p90(spark: SparkSession, folder: str) -> DataFrame:
+    return previews.approx_route_travel_time_p90(_fhv_zone_trips(spark, folder))
+
+
+def approx_distinct_bases_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return previews.approx_distinct_bases_per_month(_fhv(spark, folder))
+
+
+def approx_top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return previews.approx_top_pickup_zones(_green(spark, folder), _yellow(spark, folder), _fhv(spark, folder))
+
+
+def sampled_quarterly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return previews.sampled_quarterly_revenue(_tagged(spark, folder))
+
+
+def fhv_travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on January to November 2019 and score December 2019."""
+    features = travel_time_model.trip_features(_fhv_zone_trips(spark, folder))
+    scored = travel_time_model.fit_and_score(features, "2019-01-01", "2019-12-01", "2020-01-01")
+    return travel_time_model.model_metrics(scored)
