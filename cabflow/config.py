@@ -11,6 +11,8 @@ folder the cluster names in ``spark.checkpoint.dir``; it must be a shared file s
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,20 +36,30 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    Raises ``RuntimeError`` when the session names none: writing state to a
-    machine-local folder would not survive the loss of that machine.
+    On a cluster the session must name one: state in a machine-local folder would not
+    survive the loss of that machine, so ``RuntimeError`` is raised. A local-mode session
+    (one machine, nothing to lose separately) without the setting gets a fresh folder of
+    its own, which is then also used for ``DataFrame.checkpoint``.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running "
-            "jobs that store tables or stream state"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder before running "
+                "jobs that store tables or stream state"
+            )
+        value = tempfile.mkdtemp(prefix="cabflow-")
+        spark.conf.set("spark.checkpoint.dir", value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder, e.g. ``work_path(spark, "fact_trips")``."""
     return os.path.join(checkpoint_root(spark), "cabflow", *parts)
+
+
+def fresh_work_path(spark: SparkSession, job: str) -> str:
+    """A new, empty folder for one run of ``job`` under the shared checkpoint folder."""
+    return work_path(spark, job, uuid.uuid4().hex)

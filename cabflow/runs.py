@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import checks, core, marts, previews, reports, staging, travel_time_model
+from cabflow.config import fresh_work_path
+from cabflow.plans import build, checks, core, incremental, marts, previews, reports, staging, travel_time_model
+from cabflow.sources import batches
 from cabflow.sources import TripFeeds
 
 
@@ -295,3 +297,45 @@ def fhv_travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
     features = travel_time_model.trip_features(_fhv_zone_trips(spark, folder))
     scored = travel_time_model.fit_and_score(features, "2019-01-01", "2019-12-01", "2020-01-01")
     return travel_time_model.model_metrics(scored)
+
+
+# --- full build and incremental jobs -----------------------------------------------------------
+
+#: Number of arrival batches the incremental jobs cut each stored feed into.
+ARRIVAL_BATCHES = 4
+
+
+def full_refresh_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every model into a fresh folder under the session's checkpoint folder."""
+    result, _ = build.full_refresh_build(spark, _feeds(spark, folder), fresh_work_path(spark, "full_refresh_build"))
+    return result
+
+
+def _taxi_batches(spark: SparkSession, folder: str) -> list:
+    feeds = _feeds(spark, folder)
+    green, yellow = feeds.green(), feeds.yellow()
+    green_parts = batches.file_order_batches(green, batches.batch_bounds(green.count(), ARRIVAL_BATCHES))
+    yellow_parts = batches.file_order_batches(yellow, batches.batch_bounds(yellow.count(), ARRIVAL_BATCHES))
+    return [(f"{i:05d}", g, y) for i, (g, y) in enumerate(zip(green_parts, yellow_parts))]
+
+
+def incremental_staged_trips_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the taxi feeds in four arrival batches into a stored staged table."""
+    return incremental.merge_staged_trips(spark, _taxi_batches(spark, folder), fresh_work_path(spark, "incremental_staged_trips_merge"))
+
+
+def incremental_fhv_zone_trips_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the FHV feed in four arrival batches to the stored FHV zone trips."""
+    feeds = _feeds(spark, folder)
+    fhv = feeds.fhv()
+    parts = batches.file_order_batches(fhv, batches.batch_bounds(fhv.count(), ARRIVAL_BATCHES))
+    return incremental.append_fhv_zone_trips(
+        spark, [(f"{i:05d}", p) for i, p in enumerate(parts)], feeds.zones(), fresh_work_path(spark, "incremental_fhv_zone_trips_append")
+    )
+
+
+def incremental_quarterly_revenue_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep quarterly revenue growth current while four taxi batches are merged."""
+    return incremental.refresh_quarterly_revenue(
+        spark, _taxi_batches(spark, folder), fresh_work_path(spark, "incremental_quarterly_revenue_refresh")
+    )
