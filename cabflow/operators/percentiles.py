@@ -41,15 +41,18 @@ def exact_percentiles(
     percentiles: Mapping[str, float | str | Decimal],
     rows_name: str | None = None,
     values_name: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per group of ``keys`` with each named percentile of ``value`` as ``decimal(38,9)``.
 
     ``rows_name`` adds the group's row count (NULL values included); ``values_name`` adds
     the count of non-NULL values. A group whose values are all NULL gets NULL percentiles.
+    With ``weight``, each input row stands for that many rows (pre-aggregated counts).
     """
     keys = list(keys)
     v, c = "_pv", "_pc"
-    counts = df.select(*keys, F.col(value).alias(v)).groupBy(*keys, v).agg(F.count(F.lit(1)).alias(c))
+    n = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
+    counts = df.select(*keys, F.col(value).alias(v), *([F.col(weight)] if weight else [])).groupBy(*keys, v).agg(n.cast("bigint").alias(c))
     whole = Window.partitionBy(*keys)
     running = (
         Window.partitionBy(*keys)

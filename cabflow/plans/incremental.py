@@ -34,12 +34,13 @@ from cabflow.operators.relational import dedup_by_key
 from cabflow.plans import core, marts, staging
 from cabflow.schemas import FHV_ZONE_TRIP_COLUMNS, TAGGED_TAXI_COLUMNS
 from cabflow.sources.batches import BatchLog
+from cabflow.sources.sinks import overwrite_partitions
 
 TAXI_PARTITIONS = ["service_type", "pk_year", "pk_month"]
 TAXI_KEY = ["service_type", "vendorid", "pickup_datetime"]
 
 
-def _partition_filter(parts: Sequence, columns: Sequence[str]) -> Column:
+def partition_filter(parts: Sequence, columns: Sequence[str]) -> Column:
     """OR of NULL-safe equalities selecting the listed partitions (pruned at the scan)."""
     terms = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(p[c])) for c in columns]) for p in parts]
     return reduce(lambda a, b: a | b, terms)
@@ -55,16 +56,6 @@ def _read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def staged_batch(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
     """A batch's raw rows staged and tagged, with the partition columns of the stored table."""
     tagged = core.tagged_taxi_trips(staging.stage_green_trips(green_raw), staging.stage_yellow_trips(yellow_raw))
@@ -96,9 +87,9 @@ def merge_staged_trips(
             stored = _read_stored(spark, table, schema)
             rows = incoming
             if stored is not None:
-                rows = stored.where(_partition_filter(touched, TAXI_PARTITIONS)).select(*incoming.columns).unionByName(incoming)
+                rows = stored.where(partition_filter(touched, TAXI_PARTITIONS)).select(*incoming.columns).unionByName(incoming)
             merged = dedup_by_key(rows, TAXI_KEY).checkpoint(eager=True)
-            _dynamic_overwrite(merged, table, TAXI_PARTITIONS)
+            overwrite_partitions(merged, table, TAXI_PARTITIONS)
             if on_merged is not None:
                 on_merged(touched)
         log.mark(batch_id)
@@ -169,12 +160,12 @@ def refresh_quarterly_revenue(
         months = [{"service_type": s, "pk_year": y, "pk_month": m} for s, y, q in quarters for m in range(3 * q - 2, 3 * q + 1)]
         staged = spark.read.option("basePath", staged_table).parquet(staged_table)
         staged = staged.withColumns({"pk_year": F.col("pk_year").cast("bigint"), "pk_month": F.col("pk_month").cast("bigint")})
-        fresh = marts.quarterly_revenue(staged.where(_partition_filter(months, TAXI_PARTITIONS)))
+        fresh = marts.quarterly_revenue(staged.where(partition_filter(months, TAXI_PARTITIONS)))
         fresh = fresh.select(*[F.col(f.name).cast(f.dataType) for f in TOTALS_SCHEMA.fields])
         old = _read_stored(spark, totals_path, TOTALS_SCHEMA)
         if old is not None:
             keys = [{"service_type": s, "pk_year": y, "pk_quarter": q} for s, y, q in quarters]
-            old = old.where(~_partition_filter(keys, ["service_type", "pk_year", "pk_quarter"]))
+            old = old.where(~partition_filter(keys, ["service_type", "pk_year", "pk_quarter"]))
             fresh = old.unionByName(fresh)
         totals = fresh.checkpoint(eager=True)
         totals.coalesce(1).write.mode("overwrite").parquet(totals_path)

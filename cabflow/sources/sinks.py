@@ -29,3 +29,14 @@ def materialize_table(df: DataFrame, target: str, partition_by: Sequence[str] =
 def scan_model(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Read a table stored by ``materialize_table``."""
     return spark.read.format(fmt).load(target)
+
+
+def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+    """Replace only the partitions of ``target`` that ``df`` has rows for (dynamic overwrite)."""
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(target)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
