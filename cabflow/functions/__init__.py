@@ -10,6 +10,8 @@ from cabflow.functions.columns import (
     duration_seconds,
     payment_type_description,
     percent_change,
+    pickup_in_month,
+    pickup_in_years,
     pickup_month,
     pickup_quarter,
     pickup_year,
@@ -31,6 +33,8 @@ __all__ = [
     "duration_seconds",
     "payment_type_description",
     "percent_change",
+    "pickup_in_month",
+    "pickup_in_years",
     "pickup_month",
     "pickup_quarter",
     "pickup_year",

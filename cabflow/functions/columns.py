@@ -93,6 +93,29 @@ def pickup_month(ts: Column | str) -> Column:
     return F.month(_col(ts)).cast("bigint")
 
 
+def _instant(year: int, month: int = 1) -> Column:
+    """The zone-less instant at the start of ``year``-``month``, folded to a literal by the optimizer."""
+    year, month = year + (month - 1) // 12, (month - 1) % 12 + 1
+    return F.lit(f"{year:04d}-{month:02d}-01 00:00:00").cast("timestamp_ntz")
+
+
+def pickup_in_years(ts: Column | str, years: Sequence[int]) -> Column:
+    """Instants in any of ``years``.
+
+    Besides the year test it states the enclosing instant range as plain comparisons,
+    which a typed Parquet feed evaluates against row-group statistics, so row groups
+    (and files) outside the range are never read.
+    """
+    ts, years = _col(ts), sorted(set(years))
+    return (ts >= _instant(years[0])) & (ts < _instant(years[-1] + 1)) & pickup_year(ts).isin(years)
+
+
+def pickup_in_month(ts: Column | str, year: int, month: int) -> Column:
+    """Instants in one calendar month, as a range the Parquet reader can skip row groups by."""
+    ts = _col(ts)
+    return (ts >= _instant(year, month)) & (ts < _instant(year, month + 1))
+
+
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
     """Signed whole elapsed seconds from ``start`` to ``end``, a fraction truncated toward zero."""
     return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("bigint")

@@ -13,7 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions import percent_change, pickup_month, pickup_quarter, pickup_year, round_half_up, year_quarter_label
+from cabflow.functions import (
+    percent_change,
+    pickup_in_month,
+    pickup_in_years,
+    pickup_quarter,
+    pickup_year,
+    round_half_up,
+    year_quarter_label,
+)
 from cabflow.operators.percentiles import attach_group_values, exact_percentiles
 from cabflow.operators.relational import bounded_broadcast, dense_rank_desc, lag_rows
 from cabflow.plans.core import fhv_trip_durations, tagged_taxi_trips
@@ -25,14 +33,14 @@ VALID_PAYMENTS = ("Cash", "Credit card")
 
 def quarterly_revenue(tagged: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """Trips and exact revenue per service, pickup year and quarter (NULL pickups left out)."""
+    if years is not None:
+        tagged = tagged.where(pickup_in_years("pickup_datetime", years))
     dated = tagged.where(F.col("pickup_datetime").isNotNull()).select(
         "service_type",
         pickup_year("pickup_datetime").alias("pk_year"),
         pickup_quarter("pickup_datetime").alias("pk_quarter"),
         "total_amount",
     )
-    if years is not None:
-        dated = dated.where(F.col("pk_year").isin(list(years)))
     return dated.groupBy("service_type", "pk_year", "pk_quarter").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").cast(DEC_SQL).alias("revenue"),
@@ -83,9 +91,7 @@ def monthly_fare_percentiles(green_staged: DataFrame, yellow_staged: DataFrame,
     The summary (one row per service) is broadcast back to the qualifying trips, so the
     month's trips are never gathered into one task.
     """
-    tagged = tagged_taxi_trips(green_staged, yellow_staged).where(
-        (pickup_year("pickup_datetime") == year) & (pickup_month("pickup_datetime") == month)
-    )
+    tagged = tagged_taxi_trips(green_staged, yellow_staged).where(pickup_in_month("pickup_datetime", year, month))
     summary = fare_percentile_summary(tagged, ["service_type"])
     if distinct:
         return summary.select("service_type", "trips", *FARE_PERCENTILES)
@@ -142,7 +148,7 @@ def slow_dropoff_zones(
     ids determine its names.
     """
     names = bounded_broadcast(zone_names_of(zone_dim, pickup_ids))
-    month_rows = fhv_zone_trips.where((F.col("pk_year") == year) & (F.col("pk_month") == month))
+    month_rows = fhv_zone_trips.where(pickup_in_month("pickup_datetime", year, month))
     month_rows = month_rows.join(names, month_rows["pickup_zone"] == names["_name"], "left_semi")
     ranked = dense_rank_desc(route_travel_time_p90(month_rows, exact=True), "trip_duration_p90", ["pk_year", "pk_month", "pickup_zone"], "percentile_rank")
     return ranked.where(F.col("percentile_rank") == n).select("dropoff_zone").distinct()
