@@ -12,10 +12,10 @@ is small and broadcast after a size check, so the trip side is never shuffled fo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +71,40 @@ def check_accepted_values(df: DataFrame, column: str, values: Iterable) -> DataF
     )
 
 
+def flag_missing_reference(df: DataFrame, column: str, parent: DataFrame, field: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: ``column`` is non-NULL and equals no ``field`` value of ``parent``.
+
+    The same test as ``check_relationships``, kept as a column so several checks can be
+    counted in one pass. The parent's distinct keys are broadcast when within the bound, so
+    ``df`` keeps its partitioning and row count.
+    """
+    key = f"_ref_{flag}"
+    keys = bounded_broadcast(parent.select(F.col(field).alias(key)).distinct())
+    joined = df.join(keys, df[column] == keys[key], "left")
+    return joined.withColumn(flag, F.col(column).isNotNull() & F.col(key).isNull()).drop(key)
+
+
+def not_null_failures(column: str) -> Column:
+    """Aggregate: rows whose ``column`` is NULL (the failure count of ``check_not_null``)."""
+    return F.count_if(F.col(column).isNull())
+
+
+def accepted_values_failures(column: str, values: Iterable) -> Column:
+    """Aggregate: distinct non-NULL values outside ``values`` (the failure count of ``check_accepted_values``)."""
+    c = F.col(column)
+    return F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(values)), c))
+
+
+def count_failures(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """Evaluate several failure-count aggregates in one pass over ``df``.
+
+    Returns one row per measure, in the given order: ``check_name`` and ``failures``.
+    """
+    names = list(measures)
+    totals = df.agg(*[measures[n].cast("bigint").alias(n) for n in names])
+    return totals.unpivot([], names, "check_name", "failures")
+
+
 @dataclass(frozen=True)
 class Check:
     """A named check: ``violations`` is the check's result, ``severity`` ``warn`` or ``error``.

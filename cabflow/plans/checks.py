@@ -16,11 +16,15 @@ from cabflow.operators.quality import (
     ERROR,
     WARN,
     Check,
+    accepted_values_failures,
     check_accepted_values,
     check_not_null,
     check_relationships,
     check_unique,
-    quality_report,
+    count_failures,
+    flag_missing_reference,
+    not_null_failures,
+    with_status,
 )
 from cabflow.plans.core import GREEN_LABEL, YELLOW_LABEL
 
@@ -52,9 +56,42 @@ def taxi_checks(
     return checks
 
 
-def taxi_quality_report(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame) -> DataFrame:
-    """Ten rows: check_name, severity, failures, status."""
-    return quality_report(taxi_checks(green_staged, yellow_staged, zones))
+def service_failures(prefix: str, staged: DataFrame, zones: DataFrame, accepted: Sequence[int] = ACCEPTED_PAYMENT_TYPES) -> DataFrame:
+    """Failure counts of one service's five checks, in declaration order: check_name, failures.
+
+    The four row-level checks are counted in a single aggregate over the staged rows (the
+    zone references as flags from broadcast joins); only the uniqueness check needs its own
+    shuffle, by trip id. Each check's count equals the row count of its ``taxi_checks``
+    violations.
+    """
+    rows = staged.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
+    for end in ("pickup", "dropoff"):
+        rows = flag_missing_reference(rows, f"{end}_locationid", zones, "locationid", f"_{end}_missing")
+    row_level = count_failures(
+        rows,
+        {
+            f"{prefix}_tripid_not_null": not_null_failures("tripid"),
+            f"{prefix}_pickup_locationid_relationships": F.count_if("_pickup_missing"),
+            f"{prefix}_dropoff_locationid_relationships": F.count_if("_dropoff_missing"),
+            f"{prefix}_payment_type_accepted_values": accepted_values_failures("payment_type", accepted),
+        },
+    )
+    unique = count_failures(check_unique(staged, "tripid"), {f"{prefix}_tripid_unique": F.count(F.lit(1))})
+    return unique.unionByName(row_level)
+
+
+def taxi_quality_report(
+    green_staged: DataFrame,
+    yellow_staged: DataFrame,
+    zones: DataFrame,
+    accepted: Sequence[int] = ACCEPTED_PAYMENT_TYPES,
+) -> DataFrame:
+    """Ten rows, green first in declaration order: check_name, severity, failures, status."""
+    counts = service_failures("green", green_staged, zones, accepted).unionByName(
+        service_failures("yellow", yellow_staged, zones, accepted)
+    )
+    severity = F.when(F.col("check_name").isin(sorted(ERROR_CHECKS)), F.lit(ERROR)).otherwise(F.lit(WARN))
+    return with_status(counts.select("check_name", severity.alias("severity"), "failures"))
 
 
 def _tagged_pair(green_staged: DataFrame, yellow_staged: DataFrame, fn) -> DataFrame:
