@@ -8,6 +8,7 @@ from cabflow.functions.columns import (
     cast_timestamp,
     coalesce_default,
     duration_seconds,
+    extract_date_parts,
     payment_type_description,
     percent_change,
     pickup_in_month,
@@ -31,6 +32,7 @@ __all__ = [
     "cast_timestamp",
     "coalesce_default",
     "duration_seconds",
+    "extract_date_parts",
     "payment_type_description",
     "percent_change",
     "pickup_in_month",

@@ -93,6 +93,12 @@ def pickup_month(ts: Column | str) -> Column:
     return F.month(_col(ts)).cast("bigint")
 
 
+def extract_date_parts(ts: Column | str, parts: Sequence[str] = ("year", "quarter", "month")) -> dict[str, Column]:
+    """Named integer parts of an instant, e.g. ``{"year": ..., "month": ...}``, each a bigint."""
+    extract = {"year": F.year, "quarter": F.quarter, "month": F.month, "day": F.dayofmonth, "hour": F.hour}
+    return {part: extract[part](_col(ts)).cast("bigint") for part in parts}
+
+
 def _instant(year: int, month: int = 1) -> Column:
     """The zone-less instant at the start of ``year``-``month``, folded to a literal by the optimizer."""
     year, month = year + (month - 1) // 12, (month - 1) % 12 + 1

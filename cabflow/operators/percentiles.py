@@ -113,3 +113,19 @@ def attach_group_values(rows: DataFrame, summary: DataFrame, keys: Sequence[str]
         cond = term if cond is None else cond & term
     joined = rows.join(renamed, cond, "inner")
     return joined.drop(*[f"_k_{k}" for k in keys])
+
+
+def percentile_by(df: DataFrame, keys: Sequence[str], value: str, p: float | str | Decimal, name: str = "percentile", rows_name: str | None = None) -> DataFrame:
+    """One exact percentile of ``value`` per group of ``keys`` (see ``exact_percentiles``)."""
+    return exact_percentiles(df, keys, value, {name: p}, rows_name=rows_name)
+
+
+def percentiles_over(df: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float | str | Decimal], broadcast_limit: int | None = 100_000) -> DataFrame:
+    """Every row of ``df`` with its group's exact percentiles of ``value`` added as columns.
+
+    The same result as a percentile over a window partitioned by ``keys``, computed as a
+    per-group summary joined back to the rows: no group's rows are ever gathered in one
+    task, and the summary is broadcast when it holds at most ``broadcast_limit`` groups.
+    """
+    summary = exact_percentiles(df, keys, value, percentiles)
+    return attach_group_values(df, summary, keys, broadcast_limit=broadcast_limit)

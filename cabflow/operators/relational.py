@@ -13,7 +13,7 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def project_rename(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
+    """Select, order and name columns: ``{output name: input column or expression}``."""
+    return df.select(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()])
+
+
+def default_columns(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
+    """Add (or replace) columns holding a constant typed value on every row."""
+    return df.withColumns(dict(defaults))
+
+
 def tag_service(df: DataFrame, label: str, column: str = "service_type") -> DataFrame:
     """Keep all columns and add a constant service label."""
     return df.withColumn(column, F.lit(label))
@@ -59,7 +69,7 @@ def filter_month(df: DataFrame, year: int, month: int, year_col: str = "pk_year"
     return df.where((F.col(year_col) == year) & (F.col(month_col) == month))
 
 
-def known_zones(zones: DataFrame) -> DataFrame:
+def filter_known_zones(zones: DataFrame) -> DataFrame:
     """Zones whose borough is neither NULL nor ``Unknown``."""
     return zones.where(F.col("borough").isNotNull() & (F.col("borough") != "Unknown"))
 
@@ -89,6 +99,44 @@ def join_zone(trips: DataFrame, zones: DataFrame, key: str, role: str, columns:
     return joined.drop(f"_{role}_locationid")
 
 
+def join_pickup_zone(trips: DataFrame, zones: DataFrame, key: str, columns: Sequence[str] = ("borough", "zone")) -> DataFrame:
+    """Attach the zone of the trip's pickup end as ``pickup_*`` columns (inner join)."""
+    return join_zone(trips, zones, key, "pickup", columns)
+
+
+def join_dropoff_zone(trips: DataFrame, zones: DataFrame, key: str, columns: Sequence[str] = ("borough", "zone")) -> DataFrame:
+    """Attach the zone of the trip's drop-off end as ``dropoff_*`` columns (inner join)."""
+    return join_zone(trips, zones, key, "dropoff", columns)
+
+
+def sum_by_quarter(df: DataFrame, keys: Sequence[str], ts: str, value: str, trips_name: str = "trips", sum_name: str = "revenue") -> DataFrame:
+    """Rows and exact sum of ``value`` per ``keys``, year and quarter of ``ts``.
+
+    NULL instants are left out; NULL values are skipped by the sum (a group of only
+    NULLs sums to NULL). A partial aggregate runs before the shuffle.
+    """
+    dated = df.where(F.col(ts).isNotNull()).select(
+        *keys,
+        F.year(ts).cast("bigint").alias("pk_year"),
+        F.quarter(ts).cast("bigint").alias("pk_quarter"),
+        value,
+    )
+    return dated.groupBy(*keys, "pk_year", "pk_quarter").agg(
+        F.count(F.lit(1)).alias(trips_name),
+        F.sum(value).alias(sum_name),
+    )
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct combinations of ``columns``."""
+    return df.select(*columns).distinct()
+
+
+def sort_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Ascending total order by ``columns``, applied as the last step of a job."""
+    return df.orderBy(*columns)
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the row that sorts first by ``order_by`` (ascending, NULLs last).
 

@@ -10,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions import duration_seconds, pickup_month, pickup_year, replace_text
-from cabflow.operators.relational import bounded_broadcast, join_zone, known_zones, tag_service, union_services
+from cabflow.functions import duration_seconds, extract_date_parts, replace_text
+from cabflow.operators.relational import (
+    bounded_broadcast,
+    filter_known_zones,
+    join_dropoff_zone,
+    join_pickup_zone,
+    tag_service,
+    union_services,
+)
 from cabflow.schemas import FACT_TRIP_COLUMNS, FHV_ZONE_TRIP_COLUMNS, TAGGED_TAXI_COLUMNS, ZONE_COLUMNS
 
 GREEN_LABEL = "Green"
@@ -42,14 +49,13 @@ def tagged_taxi_trips(green_staged: DataFrame, yellow_staged: DataFrame) -> Data
 
 def known_zone_side(zone_dim: DataFrame) -> DataFrame:
     """Known zones of the dimension, marked for broadcast when within the bound."""
-    return bounded_broadcast(known_zones(zone_dim).select("locationid", "borough", "zone", "service_zone"))
+    return bounded_broadcast(filter_known_zones(zone_dim).select("locationid", "borough", "zone", "service_zone"))
 
 
 def attach_zones(trips: DataFrame, zone_dim: DataFrame, pickup_key: str, dropoff_key: str, columns=("borough", "zone")) -> DataFrame:
     """Inner-join both trip ends to known zones, adding ``pickup_*`` and ``dropoff_*`` columns."""
     side = known_zone_side(zone_dim)
-    with_pickup = join_zone(trips, side, pickup_key, "pickup", columns)
-    return join_zone(with_pickup, side, dropoff_key, "dropoff", columns)
+    return join_dropoff_zone(join_pickup_zone(trips, side, pickup_key, columns), side, dropoff_key, columns)
 
 
 def build_fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, zone_dim: DataFrame) -> DataFrame:
@@ -63,7 +69,8 @@ def build_fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, zone_dim
 
 def build_fhv_zone_trips(fhv_staged: DataFrame, zone_dim: DataFrame) -> DataFrame:
     """FHV trips with pickup year and month and both ends in a known zone; 13 columns."""
-    dated = fhv_staged.withColumns({"pk_year": pickup_year("pickup_datetime"), "pk_month": pickup_month("pickup_datetime")})
+    parts = extract_date_parts("pickup_datetime", ("year", "month"))
+    dated = fhv_staged.withColumns({"pk_year": parts["year"], "pk_month": parts["month"]})
     return attach_zones(dated, zone_dim, "pickup_location_id", "dropoff_location_id").select(*FHV_ZONE_TRIP_COLUMNS)
 
 

@@ -17,13 +17,11 @@ from cabflow.functions import (
     percent_change,
     pickup_in_month,
     pickup_in_years,
-    pickup_quarter,
-    pickup_year,
     round_half_up,
     year_quarter_label,
 )
-from cabflow.operators.percentiles import attach_group_values, exact_percentiles
-from cabflow.operators.relational import bounded_broadcast, dense_rank_desc, lag_rows
+from cabflow.operators.percentiles import attach_group_values, exact_percentiles, percentile_by
+from cabflow.operators.relational import bounded_broadcast, dense_rank_desc, distinct_rows, lag_rows, sort_rows, sum_by_quarter
 from cabflow.plans.core import fhv_trip_durations, tagged_taxi_trips
 from cabflow.schemas import DEC_SQL
 
@@ -35,16 +33,8 @@ def quarterly_revenue(tagged: DataFrame, years: Sequence[int] | None = None) ->
     """Trips and exact revenue per service, pickup year and quarter (NULL pickups left out)."""
     if years is not None:
         tagged = tagged.where(pickup_in_years("pickup_datetime", years))
-    dated = tagged.where(F.col("pickup_datetime").isNotNull()).select(
-        "service_type",
-        pickup_year("pickup_datetime").alias("pk_year"),
-        pickup_quarter("pickup_datetime").alias("pk_quarter"),
-        "total_amount",
-    )
-    return dated.groupBy("service_type", "pk_year", "pk_quarter").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").cast(DEC_SQL).alias("revenue"),
-    )
+    totals = sum_by_quarter(tagged, ["service_type"], "pickup_datetime", "total_amount")
+    return totals.withColumn("revenue", F.col("revenue").cast(DEC_SQL))
 
 
 def quarterly_revenue_growth_from_totals(totals: DataFrame) -> DataFrame:
@@ -54,13 +44,14 @@ def quarterly_revenue_growth_from_totals(totals: DataFrame) -> DataFrame:
     with no such row the previous revenue is 0 and the change is NULL.
     """
     lagged = lag_rows(totals, "revenue", ["service_type"], ["pk_year", "pk_quarter"], offset=4, default=0, name="previous")
-    return lagged.select(
+    ordered = lagged.select(
         "service_type",
         year_quarter_label("pk_year", "pk_quarter").alias("year_quarter"),
         percent_change("revenue", "previous").alias("change_percentage"),
         "pk_year",
         "pk_quarter",
-    ).orderBy("service_type", "pk_year", "pk_quarter").drop("pk_year", "pk_quarter")
+    )
+    return sort_rows(ordered, ["service_type", "pk_year", "pk_quarter"]).drop("pk_year", "pk_quarter")
 
 
 def quarterly_revenue_growth(green_staged: DataFrame, yellow_staged: DataFrame, years: Sequence[int] = (2019, 2020)) -> DataFrame:
@@ -107,7 +98,7 @@ def route_travel_time_p90(fhv_zone_trips: DataFrame, exact: bool = False) -> Dat
     """
     durations = fhv_trip_durations(fhv_zone_trips)
     keys = ["pk_year", "pk_month", "pickup_location_id", "dropoff_location_id", "pickup_zone", "dropoff_zone"]
-    p90 = exact_percentiles(durations, keys, "trip_duration", {"trip_duration_p90": "0.9"}, rows_name="trips")
+    p90 = percentile_by(durations, keys, "trip_duration", "0.9", name="trip_duration_p90", rows_name="trips")
     if not exact:
         p90 = p90.withColumn("trip_duration_p90", F.col("trip_duration_p90").cast("double"))
     return p90.select(*keys, "trips", "trip_duration_p90")
@@ -151,7 +142,7 @@ def slow_dropoff_zones(
     month_rows = fhv_zone_trips.where(pickup_in_month("pickup_datetime", year, month))
     month_rows = month_rows.join(names, month_rows["pickup_zone"] == names["_name"], "left_semi")
     ranked = dense_rank_desc(route_travel_time_p90(month_rows, exact=True), "trip_duration_p90", ["pk_year", "pk_month", "pickup_zone"], "percentile_rank")
-    return ranked.where(F.col("percentile_rank") == n).select("dropoff_zone").distinct()
+    return distinct_rows(ranked.where(F.col("percentile_rank") == n), ["dropoff_zone"])
 
 
 def nth_slowest_dropoff_zones(route_ranks: DataFrame, n: int = 2) -> DataFrame:

@@ -26,7 +26,7 @@ from cabflow.functions import (
     surrogate_key,
     timestamp_text,
 )
-from cabflow.operators.relational import dedup_by_key, filter_not_null
+from cabflow.operators.relational import dedup_by_key, filter_not_null, project_rename
 from cabflow.schemas import DEC_SQL, STAGED_FHV_COLUMNS, STAGED_TAXI_COLUMNS
 
 TAXI_KEY = ["vendorid", "pickup_datetime"]
@@ -103,14 +103,17 @@ def stage_fhv_trips(raw: DataFrame) -> DataFrame:
 
     Repeated rows stay repeated and out-of-year pickups stay; every conversion is strict.
     """
-    return filter_not_null(raw, "dispatching_base_num").select(
-        F.col("dispatching_base_num").cast("string").alias("dispatching_base_num"),
-        cast_timestamp("pickup_datetime").alias("pickup_datetime"),
-        cast_timestamp("dropoff_datetime").alias("dropoff_datetime"),
-        cast_int("pulocationid").alias("pickup_location_id"),
-        cast_int("dolocationid").alias("dropoff_location_id"),
-        F.col("sr_flag").cast("string").alias("sr_flag"),
-        F.col("affiliated_base_number").cast("string").alias("affiliated_base_number"),
+    return project_rename(
+        filter_not_null(raw, "dispatching_base_num"),
+        {
+            "dispatching_base_num": F.col("dispatching_base_num").cast("string"),
+            "pickup_datetime": cast_timestamp("pickup_datetime"),
+            "dropoff_datetime": cast_timestamp("dropoff_datetime"),
+            "pickup_location_id": cast_int("pulocationid"),
+            "dropoff_location_id": cast_int("dolocationid"),
+            "sr_flag": F.col("sr_flag").cast("string"),
+            "affiliated_base_number": F.col("affiliated_base_number").cast("string"),
+        },
     ).select(*STAGED_FHV_COLUMNS)
 
 

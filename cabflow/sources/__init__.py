@@ -7,6 +7,7 @@ from cabflow.sources.feeds import (
     ZONES,
     TripFeeds,
     feed_path,
+    load_seed,
     load_zone_lookup,
     scan_declared,
     scan_fhv_trips,
@@ -22,6 +23,7 @@ __all__ = [
     "ZONES",
     "TripFeeds",
     "feed_path",
+    "load_seed",
     "load_zone_lookup",
     "materialize_table",
     "materialize_view",

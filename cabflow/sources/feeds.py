@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow.schemas import FHV_RAW, GREEN_RAW, YELLOW_RAW, ZONES_RAW
@@ -62,6 +63,19 @@ def load_zone_lookup(spark: SparkSession, source: str, fmt: str = "parquet") ->
     return scan_declared(spark, source, ZONES_RAW, fmt)
 
 
+def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | None = None) -> DataFrame:
+    """A headed, quoted CSV lookup: every column text except those in ``column_types``.
+
+    Text is kept as written, spaces included (``NA`` and ``N/A`` stay text, only an empty
+    field is NULL);
+    the listed columns convert strictly, so a value that does not convert fails the load.
+    """
+    column_types = column_types or {}
+    reader = spark.read.option("header", True).option("mode", "FAILFAST").option("quote", '"').option("nullValue", "")
+    raw = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    return raw.select(*[F.col(c).cast(column_types[c]).alias(c) if c in column_types else F.col(c) for c in raw.columns])
+
+
 class TripFeeds:
     """The three raw feeds and the zone lookup of one data folder."""
 
