@@ -6,7 +6,7 @@ named checks, one row per check with its severity and a status of ``pass``, ``wa
 ``error``; ``raise_on_error`` lets a caller stop a build on an ``error`` status while
 ``warn`` results are only reported.
 
-The checks are ordinary aggregates and anti joins: the zone lookup in the reference check
+The checks are ordinary aggregates and anti joins: the zone lookup in the relationship check
 is small and broadcast after a size check, so the trip side is never shuffled for it.
 """
 
@@ -71,7 +71,7 @@ def check_accepted_values(df: DataFrame, column: str, values: Iterable) -> DataF
     )
 
 
-def flag_missing_reference(df: DataFrame, column: str, parent: DataFrame, field: str, flag: str) -> DataFrame:
+def flag_missing_parent_key(df: DataFrame, column: str, parent: DataFrame, field: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: ``column`` is non-NULL and equals no ``field`` value of ``parent``.
 
     The same test as ``check_relationships``, kept as a column so several checks can be

@@ -2,7 +2,7 @@
 
 Per service: the trip id is unique and never NULL, both location ids exist in the whole
 zone lookup (Unknown zones pass), and the payment code is in the accepted list. All are
-``warn`` except the green drop-off reference, whose severity is ``error``.
+``warn`` except the green drop-off zone relationship check, whose severity is ``error``.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from cabflow.operators.quality import (
     check_relationships,
     check_unique,
     count_failures,
-    flag_missing_reference,
+    flag_missing_parent_key,
     not_null_failures,
     with_status,
 )
@@ -66,7 +66,7 @@ def service_failures(prefix: str, staged: DataFrame, zones: DataFrame, accepted:
     """
     rows = staged.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
     for end in ("pickup", "dropoff"):
-        rows = flag_missing_reference(rows, f"{end}_locationid", zones, "locationid", f"_{end}_missing")
+        rows = flag_missing_parent_key(rows, f"{end}_locationid", zones, "locationid", f"_{end}_missing")
     row_level = count_failures(
         rows,
         {
