@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.relational import bounded_broadcast
 
-#: Relative rank accuracy of the quantile summaries: rank error at most n / 10_000.
-QUANTILE_ACCURACY = 10_000
+#: Relative rank accuracy of the quantile summaries: rank error at most n / 1000, plus the
+#: one position between the summary's rank ceil(p * n) and p * (n - 1). For the groups the
+#: summaries answer (over EXACT_BELOW values) that is at most 0.002 * n, well inside a
+#: one-percent bound, and each summary stays a few thousand entries whatever the group size.
+QUANTILE_ACCURACY = 1_000
 
 #: Groups with at most this many values are answered by nearest rank from exact counts.
 EXACT_BELOW = 1_000
@@ -63,10 +66,12 @@ def approx_percentiles(
         aggs.append(F.count(F.lit(1)).alias(rows_name))
     sketch = df.groupBy(*keys).agg(*aggs)
 
-    # Nearest rank for small groups, from (group, value, count) rows.
-    small = sketch.where(F.col("_n") <= exact_below).select(*keys, "_n")
-    counts = df.where(v.isNotNull()).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    placed = _null_safe_join(counts, small, keys)
+    # Nearest rank for small groups, from (group, value, count) rows. Rows of large groups
+    # are dropped by the join with the small-group list before anything is counted, so this
+    # branch costs in proportion to the small groups only.
+    small = bounded_broadcast(sketch.where(F.col("_n") <= exact_below).select(*keys, "_n"))
+    small_rows = _null_safe_join(df.where(v.isNotNull()).select(*keys, v.alias("_v")), small, keys)
+    placed = small_rows.groupBy(*keys, "_n", "_v").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = placed.withColumn("_end", F.sum("_c").over(running)).withColumn("_start", F.col("_end") - F.col("_c"))
     picks = []
