@@ -139,3 +139,21 @@ def test_travel_time_model_beats_the_global_mean_on_held_out_month(spark, folder
     m = travel_time_model.model_metrics(scored).first()
     assert m.scored_trips > 0
     assert m.mae_seconds < m.baseline_mae_seconds
+
+
+def test_quantile_summaries_meet_the_rank_bound_on_large_groups(spark):
+    from cabflow.operators.sketches import approx_percentiles
+
+    # made-up values: three groups of about 20,000 values with many repeats and a NULL
+    df = spark.range(60_000).select(
+        (F.col("id") % 3).alias("g"), F.when(F.col("id") == 5, None).otherwise((F.col("id") * 7919) % 4999).alias("v")
+    )
+    ps = {"p90": 0.90, "p95": 0.95, "p97": 0.97}
+    got = approx_percentiles(df, ["g"], "v", ps, rows_name="rows").collect()
+    groups = _groups(df.select("g", "v").collect(), 1)
+    assert len(got) == 3
+    for r in got:
+        values = groups[(r.g,)]
+        assert r.rows == 20_000
+        for name, p in ps.items():
+            assert _rank_ok(values, r[name], p), (r, name)
