@@ -27,7 +27,7 @@ from cabflow.functions import (
 )
 from cabflow.operators.percentiles import exact_percentiles
 from cabflow.operators.relational import bounded_broadcast, top_k_with_ties
-from cabflow.plans.core import FHV_LABEL, GREEN_LABEL, YELLOW_LABEL, tagged_taxi_trips
+from cabflow.plans.core import FHV_LABEL, GREEN_LABEL, YELLOW_LABEL, attach_zones, tagged_taxi_trips
 from cabflow.plans.marts import fare_percentile_summary, qualifying_fares, quarterly_revenue
 from cabflow.schemas import DEC_SQL
 
@@ -290,6 +290,38 @@ def taxi_route_travel_time_p90(fact: DataFrame) -> DataFrame:
     return p90.select(*keys, "trips", F.col("trip_duration_p90").cast("double").alias("trip_duration_p90"))
 
 
+def airport_trip_share_by_month(tagged: DataFrame, zone_dim: DataFrame, airport_zone: str = "Airports") -> DataFrame:
+    """Per service and pickup month: trips between known zones, those starting or ending in
+    an airport service zone, and their share.
+
+    The zone lookup is joined once per trip end (broadcast after its size check), so the
+    trips are never shuffled before the one aggregate.
+    """
+    trips = attach_zones(with_pickup_month(tagged), zone_dim, "pickup_locationid", "dropoff_locationid", columns=("service_zone",))
+    airport = (F.col("pickup_service_zone") == airport_zone) | (F.col("dropoff_service_zone") == airport_zone)
+    counts = trips.groupBy("service_type", "pk_year", "pk_month").agg(
+        F.count(F.lit(1)).alias("trips"), _count_if(airport).alias("airport_trips")
+    )
+    return counts.withColumn("airport_share", F.col("airport_trips").cast("double") / F.col("trips"))
+
+
+def weekday_hour_travel_time_p90(fhv_zone_trips: DataFrame) -> DataFrame:
+    """Exact p90 of signed whole-second for-hire travel time and trips per pickup weekday
+    (1 Sunday to 7 Saturday) and hour of day, over every route between known zones.
+
+    Trips without a pickup time are left out. The value counts behind the percentile are
+    combined map-side, so each of the 168 groups reaches its task as distinct durations.
+    """
+    rows = fhv_zone_trips.where(F.col("pickup_datetime").isNotNull()).select(
+        F.dayofweek("pickup_datetime").cast("bigint").alias("pickup_weekday"),
+        F.hour("pickup_datetime").cast("bigint").alias("pickup_hour"),
+        duration_seconds("pickup_datetime", "dropoff_datetime").alias("trip_duration"),
+    )
+    keys = ["pickup_weekday", "pickup_hour"]
+    p90 = exact_percentiles(rows, keys, "trip_duration", {"trip_duration_p90": "0.9"}, rows_name="trips")
+    return p90.select(*keys, "trips", F.col("trip_duration_p90").cast("double").alias("trip_duration_p90"))
+
+
 def all_service_zone_volume(fact: DataFrame, fhv_zone_trips: DataFrame) -> DataFrame:
     """Trips by green, yellow and for-hire vehicles side by side per month and known pickup zone."""
     taxi = with_pickup_month(fact).select(

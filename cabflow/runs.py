@@ -269,6 +269,14 @@ def fhv_pickups_per_zone_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fhv_pickups_per_zone_month(_fhv_zone_trips(spark, folder))
 
 
+def airport_trip_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.airport_trip_share_by_month(_tagged(spark, folder), _zone_dim(spark, folder))
+
+
+def weekday_hour_travel_time_p90(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekday_hour_travel_time_p90(_fhv_zone_trips(spark, folder))
+
+
 # --- approximate, sampled and learned ----------------------------------------------------------
 
 
