@@ -33,6 +33,32 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 200) -> dict[str, str]:
+    """Scan and shuffle sizes for jobs reading about ``input_bytes`` of raw feeds.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with one partition
+    per ``partition_bytes`` of input (staging shuffles whole rows, so shuffle volume is of
+    the order of the input) and AQE merges the small ones towards half that size after each
+    stage. 100 TB of input gives about 370,000 initial shuffle partitions, each small
+    enough to sort in executor memory without spilling most of it.
+    """
+    if input_bytes < 0 or partition_bytes <= 0:
+        raise ValueError("input_bytes must be >= 0 and partition_bytes > 0")
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+    }
+
+
+def apply_sizing_conf(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 << 20) -> None:
+    """Set ``sizing_conf`` on the session (before the jobs are planned)."""
+    for key, value in sizing_conf(input_bytes, partition_bytes).items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 

@@ -103,3 +103,15 @@ def test_load_seed_keeps_na_text_and_fails_on_bad_ids(spark, tmp_path):
     bad.write_text('"LocationID","Borough"\nx1,"EWR"\n')
     with pytest.raises(Exception):
         load_seed(spark, str(bad), {"LocationID": "bigint"}).collect()
+
+
+def test_sizing_conf_scales_shuffle_partitions_with_input():
+    from cabflow.config import sizing_conf
+
+    small = sizing_conf(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = sizing_conf(100 * 10**12)
+    assert int(big["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 << 20))
+    assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == big["spark.sql.shuffle.partitions"]
+    with pytest.raises(ValueError):
+        sizing_conf(-1)
