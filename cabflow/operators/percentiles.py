@@ -100,7 +100,8 @@ def attach_group_values(rows: DataFrame, summary: DataFrame, keys: Sequence[str]
     """Repeat each group's summary values on every row of the group (a window-free window).
 
     Keys match NULL-safely. ``summary`` is broadcast when ``broadcast_limit`` is given and
-    it holds at most that many rows.
+    it holds at most that many rows; the check computes ``summary`` once on its own, so
+    leave it out for a summary derived from large data and let AQE broadcast at run time.
     """
     from cabflow.operators.relational import bounded_broadcast
 
@@ -120,12 +121,13 @@ def percentile_by(df: DataFrame, keys: Sequence[str], value: str, p: float | str
     return exact_percentiles(df, keys, value, {name: p}, rows_name=rows_name)
 
 
-def percentiles_over(df: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float | str | Decimal], broadcast_limit: int | None = 100_000) -> DataFrame:
+def percentiles_over(df: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float | str | Decimal], broadcast_limit: int | None = None) -> DataFrame:
     """Every row of ``df`` with its group's exact percentiles of ``value`` added as columns.
 
     The same result as a percentile over a window partitioned by ``keys``, computed as a
     per-group summary joined back to the rows: no group's rows are ever gathered in one
-    task, and the summary is broadcast when it holds at most ``broadcast_limit`` groups.
+    task. The summary is a shuffle output, so AQE measures it at run time and broadcasts
+    it when it is small; ``broadcast_limit`` adds an explicit (eager) size check instead.
     """
     summary = exact_percentiles(df, keys, value, percentiles)
     return attach_group_values(df, summary, keys, broadcast_limit=broadcast_limit)

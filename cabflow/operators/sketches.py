@@ -22,8 +22,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.operators.relational import bounded_broadcast
-
 #: Relative rank accuracy of the quantile summaries: rank error at most n / 1000, plus the
 #: one position between the summary's rank ceil(p * n) and p * (n - 1). For the groups the
 #: summaries answer (over EXACT_BELOW values) that is at most 0.002 * n, well inside a
@@ -68,8 +66,9 @@ def approx_percentiles(
 
     # Nearest rank for small groups, from (group, value, count) rows. Rows of large groups
     # are dropped by the join with the small-group list before anything is counted, so this
-    # branch costs in proportion to the small groups only.
-    small = bounded_broadcast(sketch.where(F.col("_n") <= exact_below).select(*keys, "_n"))
+    # branch costs in proportion to the small groups only. The list is a shuffle output:
+    # AQE broadcasts it at run time when it is small, with no second pass to size it.
+    small = sketch.where(F.col("_n") <= exact_below).select(*keys, "_n")
     small_rows = _null_safe_join(df.where(v.isNotNull()).select(*keys, v.alias("_v")), small, keys)
     placed = small_rows.groupBy(*keys, "_n", "_v").agg(F.count(F.lit(1)).alias("_c"))
     running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -94,7 +93,7 @@ def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, name: str,
     return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(name))
 
 
-def frequent_items(df: DataFrame, keys: Sequence[str], item: str, min_share: float, broadcast_groups: int = 1_000_000) -> DataFrame:
+def frequent_items(df: DataFrame, keys: Sequence[str], item: str, min_share: float) -> DataFrame:
     """Items holding at least ``min_share`` of their group's rows, with counts.
 
     Columns: the keys, ``item``, ``trips`` (group rows) and ``est_trips`` (item rows).
@@ -103,6 +102,6 @@ def frequent_items(df: DataFrame, keys: Sequence[str], item: str, min_share: flo
     keys = list(keys)
     per_item = df.groupBy(*keys, item).agg(F.count(F.lit(1)).alias("est_trips"))
     per_group = per_item.groupBy(*keys).agg(F.sum("est_trips").cast("bigint").alias("trips"))
-    per_group = bounded_broadcast(per_group, broadcast_groups)
+    # per_group is a shuffle output that AQE broadcasts at run time when it is small.
     joined = _null_safe_join(per_item, per_group, keys)
     return joined.where(F.col("est_trips") >= F.lit(min_share) * F.col("trips")).select(*keys, item, "trips", "est_trips")

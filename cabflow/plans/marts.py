@@ -79,15 +79,16 @@ def monthly_fare_percentiles(green_staged: DataFrame, yellow_staged: DataFrame,
     """p90 / p95 / p97 fare per service for one month, repeated on every qualifying trip.
 
     With ``distinct=True`` returns the one-row-per-service summary with its trip count.
-    The summary (one row per service) is broadcast back to the qualifying trips, so the
-    month's trips are never gathered into one task.
+    The summary (one row per service) is joined back to the qualifying trips, so the
+    month's trips are never gathered into one task; AQE measures the summary when it is
+    built and broadcasts it, without computing it twice for a size check.
     """
     tagged = tagged_taxi_trips(green_staged, yellow_staged).where(pickup_in_month("pickup_datetime", year, month))
     summary = fare_percentile_summary(tagged, ["service_type"])
     if distinct:
         return summary.select("service_type", "trips", *FARE_PERCENTILES)
     rows = qualifying_fares(tagged).select("service_type")
-    return attach_group_values(rows, summary.drop("trips"), ["service_type"], broadcast_limit=10_000).select("service_type", *FARE_PERCENTILES)
+    return attach_group_values(rows, summary.drop("trips"), ["service_type"]).select("service_type", *FARE_PERCENTILES)
 
 
 def route_travel_time_p90(fhv_zone_trips: DataFrame, exact: bool = False) -> DataFrame:
