@@ -22,9 +22,13 @@ FHV = "fhv_trips"
 ZONES = "taxi_zones"
 
 
-def feed_path(folder: str, table: str) -> str:
-    """Path of ``table`` stored as ``<folder>/<table>.parquet``."""
-    return os.path.join(folder, f"{table}.parquet")
+def feed_path(folder: str, table: str, fmt: str = "parquet") -> str:
+    """Where ``table`` lives: ``<folder>/<table>.parquet`` or ``<folder>/<table>.csv``, or for
+    ``fmt="table"`` the catalog name ``<folder>.<table>`` (``folder`` naming the database,
+    or empty for the current one)."""
+    if fmt == "table":
+        return f"{folder}.{table}" if folder else table
+    return os.path.join(folder, f"{table}.{fmt}")
 
 
 def scan_declared(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -85,7 +89,7 @@ class TripFeeds:
         self.fmt = fmt
 
     def path(self, table: str) -> str:
-        return feed_path(self.folder, table)
+        return feed_path(self.folder, table, self.fmt)
 
     def green(self) -> DataFrame:
         return scan_green_trips(self.spark, self.path(GREEN), self.fmt)

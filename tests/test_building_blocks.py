@@ -115,3 +115,34 @@ def test_sizing_conf_scales_shuffle_partitions_with_input():
     assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == big["spark.sql.shuffle.partitions"]
     with pytest.raises(ValueError):
         sizing_conf(-1)
+
+
+def test_csv_feeds_stage_like_parquet_feeds(spark, tmp_path):
+    from cabflow.plans import core, staging
+    from cabflow.sources import TripFeeds
+
+    parquet = TripFeeds(spark, os.path.join(data_root(), "sf0.001"))
+    folder = str(tmp_path)
+    for name, df in (("green_trips", parquet.green()), ("yellow_trips", parquet.yellow()), ("fhv_trips", parquet.fhv()), ("taxi_zones", parquet.zones())):
+        writer = df.write.option("header", True).option("nullValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        writer.csv(os.path.join(folder, f"{name}.csv"))
+    csv = TripFeeds(spark, folder, fmt="csv")
+
+    def fact(feeds):
+        return core.build_fact_trips(staging.stage_green_trips(feeds.green()), staging.stage_yellow_trips(feeds.yellow()), core.build_zone_dimension(feeds.zones()))
+
+    def fhv(feeds):
+        return core.build_fhv_zone_trips(staging.stage_fhv_trips(feeds.fhv()), core.build_zone_dimension(feeds.zones()))
+
+    for build in (fact, fhv):
+        a, b = build(csv), build(parquet)
+        assert a.schema == b.schema
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+def test_catalog_table_feeds(spark):
+    from cabflow.sources import TripFeeds
+
+    parquet = TripFeeds(spark, os.path.join(data_root(), "sf0.001"))
+    parquet.zones().createOrReplaceTempView("taxi_zones")
+    assert TripFeeds(spark, "", fmt="table").zones().count() == parquet.zones().count()
