@@ -2,18 +2,25 @@
 
 Every function takes a Spark session and the folder holding ``green_trips.parquet``,
 ``yellow_trips.parquet``, ``fhv_trips.parquet`` and ``taxi_zones.parquet`` and returns a
-lazy DataFrame; nothing is collected. Jobs that keep state between batches (the
-incremental and full-build jobs) store it under the session's ``spark.checkpoint.dir``.
+DataFrame; nothing is collected to the driver.
+
+* The staging jobs also publish their result as a session view named after the job, for
+  later jobs of the same session.
+* The model jobs (zone dimension, both fact tables, the three marts) write their result
+  as a table named after the job under the session's ``spark.checkpoint.dir``, replacing
+  it in full, and return the stored table.
+* Jobs that keep state between batches (the incremental and full-build jobs) store it
+  under the same folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.config import fresh_work_path
+from cabflow.config import fresh_work_path, work_path
 from cabflow.plans import build, checks, core, incremental, marts, previews, reports, staging, travel_time_model
 from cabflow.sources import batches
-from cabflow.sources import TripFeeds
+from cabflow.sources import TripFeeds, materialize_view
 
 
 def _feeds(spark: SparkSession, folder: str) -> TripFeeds:
@@ -48,23 +55,35 @@ def _fhv_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
     return core.build_fhv_zone_trips(_fhv(spark, folder), _zone_dim(spark, folder))
 
 
+def model_table(spark: SparkSession, name: str) -> str:
+    """Where the model job ``name`` stores its table: under the shared checkpoint folder."""
+    return work_path(spark, "tables", name)
+
+
+def _store(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the table of job ``name``, replacing it in full; return it read back."""
+    target = model_table(spark, name)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 # --- staging and core models --------------------------------------------------------------
 
 
 def stage_green_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return _green(spark, folder)
+    return materialize_view(_green(spark, folder), "stage_green_trips")
 
 
 def stage_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return _yellow(spark, folder)
+    return materialize_view(_yellow(spark, folder), "stage_yellow_trips")
 
 
 def stage_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return _fhv(spark, folder)
+    return materialize_view(_fhv(spark, folder), "stage_fhv_trips")
 
 
 def build_zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return _zone_dim(spark, folder)
+    return _store(spark, "build_zone_dimension", _zone_dim(spark, folder))
 
 
 def tagged_taxi_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,11 +91,11 @@ def tagged_taxi_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return _fact(spark, folder)
+    return _store(spark, "build_fact_trips", _fact(spark, folder))
 
 
 def build_fhv_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return _fhv_zone_trips(spark, folder)
+    return _store(spark, "build_fhv_zone_trips", _fhv_zone_trips(spark, folder))
 
 
 def fhv_trip_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,11 +110,11 @@ def quarterly_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarterly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.quarterly_revenue_growth(_green(spark, folder), _yellow(spark, folder))
+    return _store(spark, "quarterly_revenue_growth", marts.quarterly_revenue_growth(_green(spark, folder), _yellow(spark, folder)))
 
 
 def monthly_fare_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.monthly_fare_percentiles(_green(spark, folder), _yellow(spark, folder))
+    return _store(spark, "monthly_fare_percentiles", marts.monthly_fare_percentiles(_green(spark, folder), _yellow(spark, folder)))
 
 
 def monthly_fare_percentile_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +130,7 @@ def route_travel_time_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slow_dropoff_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.slow_dropoff_zones(_fhv_zone_trips(spark, folder), _zone_dim(spark, folder))
+    return _store(spark, "slow_dropoff_zones", marts.slow_dropoff_zones(_fhv_zone_trips(spark, folder), _zone_dim(spark, folder)))
 
 
 def monthly_fare_percentiles_all_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +165,15 @@ def duplicate_tripids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_unparseable_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.quarantine_yellow_trips(_feeds(spark, folder).yellow())
+    """Write the quarantined yellow rows and the staging of the usable rest; return the former.
+
+    Staging the rest instead of failing on the first bad value is the point of the job, so
+    the tolerant staging is written to its own table beside the quarantine.
+    """
+    raw = _feeds(spark, folder).yellow()
+    quarantined = _store(spark, "quarantine_unparseable_trips", staging.quarantine_yellow_trips(raw))
+    _store(spark, "stage_yellow_trips_tolerant", staging.stage_yellow_trips_tolerant(raw))
+    return quarantined
 
 
 # --- reports ---------------------------------------------------------------------------------
