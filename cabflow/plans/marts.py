@@ -20,8 +20,18 @@ from cabflow.functions import (
     round_half_up,
     year_quarter_label,
 )
-from cabflow.operators.percentiles import attach_group_values, exact_percentiles, percentile_by
-from cabflow.operators.relational import bounded_broadcast, dense_rank_desc, distinct_rows, lag_rows, sort_rows, sum_by_quarter
+from cabflow.operators.percentiles import exact_percentiles, percentile_by, percentiles_over
+from cabflow.operators.relational import (
+    bounded_broadcast,
+    dense_rank_desc,
+    distinct_rows,
+    filter_in,
+    filter_positive,
+    lag_rows,
+    nth_ranked,
+    sort_rows,
+    sum_by_quarter,
+)
 from cabflow.plans.core import fhv_trip_durations, tagged_taxi_trips
 from cabflow.schemas import DEC_SQL
 
@@ -62,11 +72,8 @@ def quarterly_revenue_growth(green_staged: DataFrame, yellow_staged: DataFrame,
 
 def qualifying_fares(tagged: DataFrame) -> DataFrame:
     """Valid cash and card trips: positive fare and distance, filters after the dedup."""
-    return tagged.where(
-        (F.col("fare_amount") > 0)
-        & (F.col("trip_distance") > 0)
-        & F.col("payment_type_description").isin(list(VALID_PAYMENTS))
-    )
+    positive = filter_positive(tagged, ["fare_amount", "trip_distance"])
+    return filter_in(positive, "payment_type_description", VALID_PAYMENTS)
 
 
 def fare_percentile_summary(tagged: DataFrame, keys: Sequence[str], percentiles=FARE_PERCENTILES, trips_name: str = "trips") -> DataFrame:
@@ -84,11 +91,11 @@ def monthly_fare_percentiles(green_staged: DataFrame, yellow_staged: DataFrame,
     built and broadcasts it, without computing it twice for a size check.
     """
     tagged = tagged_taxi_trips(green_staged, yellow_staged).where(pickup_in_month("pickup_datetime", year, month))
-    summary = fare_percentile_summary(tagged, ["service_type"])
     if distinct:
-        return summary.select("service_type", "trips", *FARE_PERCENTILES)
-    rows = qualifying_fares(tagged).select("service_type")
-    return attach_group_values(rows, summary.drop("trips"), ["service_type"]).select("service_type", *FARE_PERCENTILES)
+        return fare_percentile_summary(tagged, ["service_type"]).select("service_type", "trips", *FARE_PERCENTILES)
+    rows = qualifying_fares(tagged).select("service_type", "fare_amount")
+    repeated = percentiles_over(rows, ["service_type"], "fare_amount", FARE_PERCENTILES)
+    return repeated.select("service_type", *[round_half_up(name, 1).alias(name) for name in FARE_PERCENTILES])
 
 
 def route_travel_time_p90(fhv_zone_trips: DataFrame, exact: bool = False) -> DataFrame:
@@ -142,8 +149,8 @@ def slow_dropoff_zones(
     names = bounded_broadcast(zone_names_of(zone_dim, pickup_ids))
     month_rows = fhv_zone_trips.where(pickup_in_month("pickup_datetime", year, month))
     month_rows = month_rows.join(names, month_rows["pickup_zone"] == names["_name"], "left_semi")
-    ranked = dense_rank_desc(route_travel_time_p90(month_rows, exact=True), "trip_duration_p90", ["pk_year", "pk_month", "pickup_zone"], "percentile_rank")
-    return distinct_rows(ranked.where(F.col("percentile_rank") == n), ["dropoff_zone"])
+    ranked = nth_ranked(route_travel_time_p90(month_rows, exact=True), "trip_duration_p90", ["pk_year", "pk_month", "pickup_zone"], n, "percentile_rank")
+    return distinct_rows(ranked, ["dropoff_zone"])
 
 
 def nth_slowest_dropoff_zones(route_ranks: DataFrame, n: int = 2) -> DataFrame:
