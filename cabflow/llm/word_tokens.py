@@ -8,51 +8,70 @@ ids costs a dictionary look-up instead of a run of merges.
 from __future__ import annotations
 
 import os
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words remembered per Python worker, about 150 MB; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words in each of two generations remembered per Python worker, about 150 MB in all. When the
+#: newer one is full it becomes the older one, so words in use stay known.
+REMEMBERED_WORDS = 300_000
 #: Longer parts (encoded data, run-on text) are not worth remembering.
 LONGEST_REMEMBERED = 40
 
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _lower(text: str) -> str:
+    """Lower case where that can't change how a lower-casing tokenizer reads the text."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
+
+
 class WordEncoder(dict):
     """Maps a space-free part of a text to its ids as little-endian unsigned 32-bit integers.
 
-    The names of special tokens inside a text are ordinary text.
+    Made for tokenizers that lower their input and split words from punctuation. The names of
+    special tokens inside a text are ordinary text.
     """
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
+        self.merges = self.tokenizer.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, part: str) -> bytes:
-        if len(part) > 1 and part[-1] in ".," and part[-2].isalpha():
-            ids = self[part[:-1]] + self[part[-1]]
-        elif part.isascii() and part.isalpha() and part.islower():
-            # Such a word passes the normalizer and the splitter unchanged.
-            ids = np.array([token.id for token in self.model.tokenize(part)], "<u4").tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.older.get(part)
+        if ids is None:
+            if len(part) > 1 and part[-1] in ".," and part[-2].isalpha():
+                ids = self[part[:-1]] + self[part[-1]]
+            else:
+                found = self._encode(part)
+                ids = pack(f"<{len(found)}I", *found)
         if len(part) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[part] = ids
         return ids
 
+    def _encode(self, part: str) -> list[int]:
+        if part.isalpha() and part.islower() and max(part) < "\u0100":
+            # The normalizer and the splitter leave such a word as it is.
+            return [token.id for token in self.merges.tokenize(self.as_bytes(part)[0][0])]
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
+
     def ids(self, text: str | None) -> bytes:
         """The ids of ``text`` (none for a null text) as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if text.isascii():
-            text = text.lower()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return b"".join(map(self.__getitem__, _lower(text).replace("\n", " ").split(" ")))
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
