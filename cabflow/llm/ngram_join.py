@@ -243,7 +243,8 @@ def link_documents(
         "member", "copies", "block", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
     )
     texts = docs.select(docs[doc_id].cast("long").alias("member"), docs[text].alias("text"))
-    links = stored(_join_blocks(texts.join(pairs, "member"), width, percent), "ngram_links")
+    # Candidates grow with the corpus, so both sides are dealt out by id at every size.
+    links = stored(_join_blocks(texts.join(pairs.hint("merge"), "member"), width, percent), "ngram_links")
 
     groups = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("member")).agg(F.sum("links").alias("links"))
