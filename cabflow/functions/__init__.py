@@ -8,6 +8,9 @@ from cabflow.functions.columns import (
     cast_timestamp,
     coalesce_default,
     duration_seconds,
+    hour_start,
+    instant_to_local,
+    local_to_instant,
     extract_date_parts,
     payment_type_description,
     percent_change,
@@ -32,6 +35,9 @@ __all__ = [
     "cast_timestamp",
     "coalesce_default",
     "duration_seconds",
+    "hour_start",
+    "instant_to_local",
+    "local_to_instant",
     "extract_date_parts",
     "payment_type_description",
     "percent_change",

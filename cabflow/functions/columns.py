@@ -124,7 +124,27 @@ def pickup_in_month(ts: Column | str, year: int, month: int) -> Column:
 
 def duration_seconds(start: Column | str, end: Column | str) -> Column:
     """Signed whole elapsed seconds from ``start`` to ``end``, a fraction truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("bigint")
+    return (_col(end) - _col(start)).cast("interval second").cast("bigint")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """``ts`` (without time zone) cut to the hour, whatever zone the session is in."""
+    ts = _col(ts)
+    zero = F.lit(0)
+    return ts - F.make_dt_interval(zero, zero, F.minute(ts), F.extract(F.lit("SECOND"), ts))
+
+
+def local_to_instant(ts: Column | str) -> Column:
+    """The instant at which a clock set to UTC shows ``ts``; watermarks need instants."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_seconds((_col(ts) - epoch).cast("interval second").cast("decimal(20,6)"))
+
+
+def instant_to_local(ts: Column | str) -> Column:
+    """What a clock set to UTC shows at ``ts``."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    zero = F.lit(0)
+    return epoch + F.make_dt_interval(zero, zero, zero, F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000))
 
 
 def round_half_up(c: Column | str, scale: int = 1) -> Column:
