@@ -11,7 +11,6 @@ folder the cluster names in ``spark.checkpoint.dir``; it must be a shared file s
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,20 +61,12 @@ def apply_sizing_conf(spark: SparkSession, input_bytes: int, partition_bytes: in
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the session must name one: state in a machine-local folder would not
-    survive the loss of that machine, so ``RuntimeError`` is raised. A local-mode session
-    (one machine, nothing to lose separately) without the setting gets a fresh folder of
-    its own, which is then also used for ``DataFrame.checkpoint``.
+    Without the setting the session's warehouse folder is used, which a cluster shares as well.
+    The folder also serves ``DataFrame.checkpoint``.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder before running "
-                "jobs that store tables or stream state"
-            )
-        value = tempfile.mkdtemp(prefix="cabflow-")
-        spark.conf.set("spark.checkpoint.dir", value)
+        value = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")

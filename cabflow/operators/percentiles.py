@@ -24,6 +24,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabflow.config import checkpoint_root
 from cabflow.schemas import DEC_SQL
 
 
@@ -99,12 +100,16 @@ def exact_percentiles(
 def attach_group_values(rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_limit: int | None = None) -> DataFrame:
     """Repeat each group's summary values on every row of the group (a window-free window).
 
-    Keys match NULL-safely. ``summary`` is broadcast when ``broadcast_limit`` is given and
-    it holds at most that many rows; the check computes ``summary`` once on its own, so
-    leave it out for a summary derived from large data and let AQE broadcast at run time.
+    Keys match NULL-safely. With ``broadcast_limit`` the summary is checkpointed, which
+    computes it once, and broadcast if it holds at most that many rows; the rows then stay
+    where they are. Without it AQE may broadcast the summary at run time.
     """
     from cabflow.operators.relational import bounded_broadcast
 
+    if broadcast_limit is not None:
+        checkpoint_root(rows.sparkSession)
+        summary = summary.checkpoint()
+
     renamed = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in summary.columns if c not in keys])
     if broadcast_limit is not None:
         renamed = bounded_broadcast(renamed, broadcast_limit)

@@ -1,18 +1,6 @@
-"""Approximate aggregates with stated error bounds, built on Spark's mergeable sketches.
+"""Fast approximate summaries: nearest-rank percentiles, distinct counts, frequent items.
 
-* ``approx_percentiles``: Spark's ``percentile_approx`` (a Greenwald-Khanna summary per
-  group, merged across partitions, memory bounded by the accuracy, not the group size)
-  for large groups. A quantile summary answers rank ``ceil(p * n)``, which for a small
-  group can sit a whole position away from ``p * (n - 1)``; groups of at most
-  ``exact_below`` values therefore get the nearest-rank value, read from their distinct
-  values and counts (at most ``exact_below`` rows per group, so the per-group window
-  stays small). The answer is always one of the group's values.
-* ``approx_distinct``: HyperLogLog++ (``approx_count_distinct``) with a relative
-  standard deviation of 1 percent, so a 5 percent bound holds with a wide margin.
-* ``frequent_items``: per-group counts of each item, kept when the item holds at least
-  a given share of the group. The counts are aggregated map-side first, so the shuffle
-  carries at most one row per (group, item) per partition, and the result is exact,
-  which satisfies any error bound on the estimate.
+All of them combine rows before anything is shuffled, so no group's rows meet in one task.
 """
 
 from __future__ import annotations
@@ -22,16 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Relative rank accuracy of the quantile summaries: rank error at most n / 1000, plus the
-#: one position between the summary's rank ceil(p * n) and p * (n - 1). For the groups the
-#: summaries answer (over EXACT_BELOW values) that is at most 0.002 * n, well inside a
-#: one-percent bound, and each summary stays a few thousand entries whatever the group size.
-QUANTILE_ACCURACY = 1_000
-
-#: Groups with at most this many values are answered by nearest rank from exact counts.
-EXACT_BELOW = 1_000
-
-
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond: Column | None = None
@@ -42,50 +20,28 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def approx_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percentiles: Mapping[str, float],
-    rows_name: str | None = None,
-    accuracy: int = QUANTILE_ACCURACY,
-    exact_below: int = EXACT_BELOW,
+    df: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float], rows_name: str | None = None
 ) -> DataFrame:
-    """One row per group with an approximate value of ``value`` for each named percentile.
+    """One row per group with the nearest-rank value of ``value`` for each named percentile.
 
-    ``rows_name`` adds the group's exact row count (NULL values included). A group with no
-    non-NULL value gets NULL percentiles.
+    The value returned holds the rank closest to p * (n - 1), without interpolation, so its rank
+    error is below one position in groups of every size. Rows are counted per group and value
+    before anything is shuffled; a group costs as many rows as it has different values.
+    ``rows_name`` adds the group's row count (NULL values included). A group with no non-NULL
+    value gets NULL percentiles.
     """
     keys = list(keys)
-    names = list(percentiles)
-    ps = [float(percentiles[n]) for n in names]
-    v = F.col(value).cast("double")
-    aggs = [F.count(v).alias("_n"), F.percentile_approx(v, ps, accuracy).alias("_approx")]
-    if rows_name:
-        aggs.append(F.count(F.lit(1)).alias(rows_name))
-    sketch = df.groupBy(*keys).agg(*aggs)
-
-    # Nearest rank for small groups, from (group, value, count) rows. Rows of large groups
-    # are dropped by the join with the small-group list before anything is counted, so this
-    # branch costs in proportion to the small groups only. The list is a shuffle output:
-    # AQE broadcasts it at run time when it is small, with no second pass to size it.
-    small = sketch.where(F.col("_n") <= exact_below).select(*keys, "_n")
-    small_rows = _null_safe_join(df.where(v.isNotNull()).select(*keys, v.alias("_v")), small, keys)
-    placed = small_rows.groupBy(*keys, "_n", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = placed.withColumn("_end", F.sum("_c").over(running)).withColumn("_start", F.col("_end") - F.col("_c"))
-    picks = []
-    for name, p in zip(names, ps):
-        target = F.round(F.lit(p) * (F.col("_n") - 1))
-        picks.append(F.min(F.when((F.col("_start") <= target) & (target < F.col("_end")), F.col("_v"))).alias(f"_exact_{name}"))
-    exact = placed.groupBy(*keys).agg(*picks)
-
-    joined = _null_safe_join(sketch, exact, keys, "left")
-    out = [F.col(k) for k in keys]
-    if rows_name:
-        out.append(F.col(rows_name))
-    for i, name in enumerate(names):
-        out.append(F.when(F.col("_n") > 0, F.coalesce(F.col(f"_exact_{name}"), F.col("_approx")[i])).alias(name))
-    return joined.select(*out)
+    counts = df.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    known = F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)
+    whole = Window.partitionBy(*keys)
+    running = whole.orderBy(F.col("_v").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumn("_n", F.sum(known).over(whole)).withColumn("_end", F.sum("_c").over(running))
+    aggs = [F.sum("_c").cast("bigint").alias(rows_name)] if rows_name else []
+    for name, p in percentiles.items():
+        rank = F.round(F.lit(float(p)) * (F.col("_n") - 1))
+        hit = F.col("_v").isNotNull() & (F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end"))
+        aggs.append(F.min(F.when(hit, F.col("_v"))).alias(name))
+    return placed.groupBy(*keys).agg(*aggs)
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, name: str, rsd: float = 0.01) -> DataFrame:

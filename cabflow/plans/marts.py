@@ -87,14 +87,14 @@ def monthly_fare_percentiles(green_staged: DataFrame, yellow_staged: DataFrame,
 
     With ``distinct=True`` returns the one-row-per-service summary with its trip count.
     The summary (one row per service) is joined back to the qualifying trips, so the
-    month's trips are never gathered into one task; AQE measures the summary when it is
-    built and broadcasts it, without computing it twice for a size check.
+    month's trips are never gathered into one task; its size is checked and it is broadcast,
+    so the trips are not shuffled by service either.
     """
     tagged = tagged_taxi_trips(green_staged, yellow_staged).where(pickup_in_month("pickup_datetime", year, month))
     if distinct:
         return fare_percentile_summary(tagged, ["service_type"]).select("service_type", "trips", *FARE_PERCENTILES)
     rows = qualifying_fares(tagged).select("service_type", "fare_amount")
-    repeated = percentiles_over(rows, ["service_type"], "fare_amount", FARE_PERCENTILES)
+    repeated = percentiles_over(rows, ["service_type"], "fare_amount", FARE_PERCENTILES, broadcast_limit=1_000)
     return repeated.select("service_type", *[round_half_up(name, 1).alias(name) for name in FARE_PERCENTILES])
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from cabflow.functions import (
     cast_timestamp,
     duration_seconds,
+    hour_start,
     percent_change,
     pickup_month,
     pickup_quarter,
@@ -118,7 +119,7 @@ def hourly_pickups_by_zone(green_staged: DataFrame, yellow_staged: DataFrame, fh
         green_staged,
         yellow_staged,
         fhv_staged,
-        {"pickup_hour": F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz"), "location_id": "location_id"},
+        {"pickup_hour": hour_start("pickup_datetime"), "location_id": "location_id"},
     )
     return rows.where(F.col("pickup_hour").isNotNull()).groupBy("service_type", "pickup_hour", "location_id").agg(F.count(F.lit(1)).alias("trips"))
 

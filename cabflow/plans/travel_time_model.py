@@ -91,16 +91,14 @@ def fit_and_score(features: DataFrame, train_from: str, score_from: str, score_u
     )
 
 
-def model_metrics(scored: DataFrame, max_seconds: int = MAX_TRAIN_SECONDS) -> DataFrame:
+def model_metrics(scored: DataFrame) -> DataFrame:
     """Held-out error of the model against the global-mean baseline.
 
-    Measured on scored trips with a plausible duration (as for training), since clock
-    errors of days would swamp any mean. One row: scored trips, mean absolute error, root
+    Measured on every scored trip with both times, clock errors included. One row: scored trips, mean absolute error, root
     mean squared error, the same errors of always predicting the training mean, and the
     share of trips whose route and slot were seen in training.
     """
-    d = F.col("trip_duration")
-    rows = scored.where((d > 0) & (d <= max_seconds))
+    rows = scored.where(F.col("trip_duration").isNotNull())
     err = F.col("predicted_duration") - F.col("trip_duration")
     base = F.col("baseline_duration") - F.col("trip_duration")
     return rows.agg(

@@ -7,8 +7,8 @@ DataFrame; nothing is collected to the driver.
 * The staging jobs also publish their result as a session view named after the job, for
   later jobs of the same session.
 * The model jobs (zone dimension, both fact tables, the three marts) write their result
-  as a table named after the job under the session's ``spark.checkpoint.dir``, replacing
-  it in full, and return the stored table.
+  as a table named after the job under the session's ``spark.checkpoint.dir`` and return the
+  stored table. A complete new version replaces the last one; a failed run changes nothing.
 * Jobs that keep state between batches (the incremental and full-build jobs) store it
   under the same folder.
 """
@@ -21,6 +21,8 @@ from cabflow.config import fresh_work_path, work_path
 from cabflow.plans import build, checks, core, incremental, marts, previews, reports, staging, travel_time_model
 from cabflow.sources import batches
 from cabflow.sources import TripFeeds, materialize_view
+from cabflow.sources.feeds import seed_from_lines
+from cabflow.sources.sinks import publish_table
 
 
 def _feeds(spark: SparkSession, folder: str) -> TripFeeds:
@@ -61,10 +63,8 @@ def model_table(spark: SparkSession, name: str) -> str:
 
 
 def _store(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the table of job ``name``, replacing it in full; return it read back."""
-    target = model_table(spark, name)
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Publish ``df`` as the current version of the table of job ``name``; return it read back."""
+    return publish_table(df, model_table(spark, name))
 
 
 # --- staging and core models --------------------------------------------------------------
@@ -90,6 +90,13 @@ def tagged_taxi_trips(spark: SparkSession, folder: str) -> DataFrame:
     return _tagged(spark, folder)
 
 
+def zone_dimension_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone dimension from the lookup's CSV file, held as numbered lines."""
+    lines = spark.read.parquet(f"{folder}/taxi_zones_csv.parquet")
+    zones = seed_from_lines(lines, {"locationid": "bigint"})
+    return _store(spark, "zone_dimension_from_csv", core.build_zone_dimension(zones))
+
+
 def build_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
     return _store(spark, "build_fact_trips", _fact(spark, folder))
 

@@ -8,6 +8,7 @@ disagree with the declaration fail the scan.
 
 from __future__ import annotations
 
+import csv
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,22 @@ def load_zone_lookup(spark: SparkSession, source: str, fmt: str = "parquet") ->
     return scan_declared(spark, source, ZONES_RAW, fmt)
 
 
+def seed_from_lines(lines: DataFrame, column_types: dict[str, str] | None = None) -> DataFrame:
+    """A headed, quoted CSV lookup delivered as rows of ``line_no`` and ``line``; see ``load_seed``.
+
+    Line 1 names the columns. A record that has other than that many fields, or a value that does
+    not convert to its declared type, fails the job.
+    """
+    column_types = column_types or {}
+    header = lines.orderBy("line_no").select("line").first()[0]
+    names = next(csv.reader([header]))
+    text = ", ".join(f"`{name}` string" for name in names)
+    options = {"mode": "FAILFAST", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+    first = lines.agg(F.min("line_no")).first()[0]
+    fields = lines.where(F.col("line_no") > first).select(F.from_csv("line", text, options).alias("r"))
+    return fields.select(*[F.col(f"r.`{n}`").cast(column_types.get(n, "string")).alias(n) for n in names])
+
+
 def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | None = None) -> DataFrame:
     """A headed, quoted CSV lookup: every column text except those in ``column_types``.
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -31,6 +34,26 @@ def scan_model(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(target)
 
 
+def publish_table(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as the current version of table ``target`` and return it read back.
+
+    Every version has a folder of its own and is recorded only once it is complete. A write that
+    stops half-way leaves the earlier version current, and DataFrames on it stay readable.
+    """
+    spark = df.sparkSession
+    version = f"{target}/versions/{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    record = spark.range(1).select(F.lit(time.time_ns()).alias("at"), F.lit(version).alias("path"))
+    record.write.mode("append").parquet(f"{target}/log")
+    return spark.read.parquet(version)
+
+
+def current_table(spark: SparkSession, target: str) -> DataFrame:
+    """The version of ``target`` that was published last."""
+    last = spark.read.parquet(f"{target}/log").agg(F.max_by("path", "at")).first()[0]
+    return spark.read.parquet(last)
+
+
 def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions of ``target`` that ``df`` has rows for (dynamic overwrite)."""
     spark = df.sparkSession
