@@ -8,14 +8,15 @@ ids costs a dictionary look-up instead of a run of merges.
 from __future__ import annotations
 
 import os
+from string import punctuation
 from struct import pack
 
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words in each of two generations remembered per Python worker, about 150 MB in all. When the
+#: Words in each of two generations remembered per Python worker, about 200 MB in all. When the
 #: newer one is full it becomes the older one, so words in use stay known.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
 #: Longer parts (encoded data, run-on text) are not worth remembering.
 LONGEST_REMEMBERED = 40
 
@@ -49,8 +50,9 @@ class WordEncoder(dict):
     def __missing__(self, part: str) -> bytes:
         ids = self.older.get(part)
         if ids is None:
-            if len(part) > 1 and part[-1] in ".," and part[-2].isalpha():
-                ids = self[part[:-1]] + self[part[-1]]
+            word = part.rstrip(punctuation)
+            if word != part and word[-1:].isalpha():
+                ids = self[word] + self[part[len(word) :]]
             else:
                 found = self._encode(part)
                 ids = pack(f"<{len(found)}I", *found)
