@@ -66,7 +66,8 @@ class WordEncoder(dict):
     def _encode(self, part: str) -> list[int]:
         if part.isalpha() and part.islower() and max(part) < "\u0100":
             # The normalizer and the splitter leave such a word as it is.
-            return [token.id for token in self.merges.tokenize(self.as_bytes(part)[0][0])]
+            word = part if part.isascii() else self.as_bytes(part)[0][0]
+            return [token.id for token in self.merges.tokenize(word)]
         return self.tokenizer.encode(part, add_special_tokens=False).ids
 
     def ids(self, text: str | None) -> bytes:
