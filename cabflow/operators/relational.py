@@ -2,10 +2,10 @@
 
 Design notes for large inputs:
 
-* ``dedup_by_key`` is an aggregate (``min`` of a row struct), not a window. The partial
+* ``dedup_by_key`` is an aggregate (``min_by`` per column), not a window. The partial
   aggregate runs before the shuffle, so a hot key (a stuck meter emitting thousands of
   trips at one instant) collapses to one row per input partition instead of sending all
-  its rows to one task.
+  its rows to one task. Columns that a job doesn't read are pruned before the shuffle.
 * Zone joins broadcast the lookup only after counting it against a bound
   (``bounded_broadcast``); above the bound the join is left to the planner, which picks
   a shuffle join and lets AQE split skewed partitions.
@@ -137,20 +137,14 @@ def sort_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.orderBy(*columns)
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``keys``: the row that sorts first by ``order_by`` (ascending, NULLs last).
+def dedup_by_key(df: DataFrame, keys: Sequence[str], pick: str) -> DataFrame:
+    """One row per ``keys``: the row with the smallest value of column ``pick``.
 
-    ``order_by`` defaults to every other column in frame order. The survivor is a whole
-    input row and does not depend on partitioning, so reruns give the same rows.
+    ``pick`` should differ between rows that differ (a digest of the row), so that every column
+    comes from the same row and reruns give the same rows.
     """
-    order_by = list(order_by) if order_by is not None else [c for c in df.columns if c not in keys]
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    fields: list[Column] = []
-    for i, c in enumerate(order_by + rest):
-        fields.append(F.col(c).isNull().alias(f"_null{i}"))
-        fields.append(F.col(c).alias(c))
-    kept = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_row"))
-    return kept.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
+    rest = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.min_by(c, pick).alias(c) for c in rest]).select(*df.columns)
 
 
 def dense_rank_desc(df: DataFrame, value: str, partition_by: Sequence[str], name: str = "rank") -> DataFrame:

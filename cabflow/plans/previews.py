@@ -60,14 +60,17 @@ def approx_top_pickup_zones(green_staged: DataFrame, yellow_staged: DataFrame, f
 
 
 def sampled_quarterly_revenue(tagged: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Quarterly revenue and trips per service estimated from a Bernoulli sample of staged trips.
+    """Quarterly revenue and trips per service estimated from a sample of staged trips.
 
-    Each staged trip is kept with probability ``fraction``; sums are scaled by
-    ``1 / fraction``. ``sampled_trips`` says how many trips the estimate rests on.
+    A hash of vendor and pickup time picks the share ``fraction`` of the trips; sums are scaled
+    by ``1 / fraction``. Staging groups by these two columns, so the choice is made on the raw
+    rows and only the sampled ones are deduplicated. ``sampled_trips`` says how many trips the
+    estimate rests on.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    sample = tagged.where(F.col("pickup_datetime").isNotNull()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    position = F.pmod(F.xxhash64("vendorid", "pickup_datetime", F.lit(seed)), F.lit(1_000_000))
+    sample = tagged.where(F.col("pickup_datetime").isNotNull() & (position < F.lit(fraction * 1_000_000)))
     dated = sample.withColumns({"pk_year": pickup_year("pickup_datetime"), "pk_quarter": pickup_quarter("pickup_datetime")})
     scale = F.lit(1.0 / fraction)
     return dated.groupBy("service_type", "pk_year", "pk_quarter").agg(

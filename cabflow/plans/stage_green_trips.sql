@@ -1,15 +1,10 @@
 -- Staged street-hail trips: lenient ids and codes (rounded half away from zero), strict
--- vendor, times and amounts; one row per (vendor, pickup), the first by the other
--- columns ascending with NULLs last.
-SELECT * EXCLUDE (rn) FROM (
+-- vendor, times and amounts; one row per (vendor, pickup), the one with
+-- the smallest digest of its raw columns.
+SELECT * EXCLUDE (rn, row_digest) FROM (
     SELECT *, row_number() OVER (
         PARTITION BY vendorid, pickup_datetime
-        ORDER BY tripid NULLS LAST, ratecodeid NULLS LAST, pickup_locationid NULLS LAST,
-                 dropoff_locationid NULLS LAST, dropoff_datetime NULLS LAST, store_and_fwd_flag NULLS LAST,
-                 passenger_count NULLS LAST, trip_distance NULLS LAST, trip_type NULLS LAST,
-                 fare_amount NULLS LAST, extra NULLS LAST, mta_tax NULLS LAST, tip_amount NULLS LAST,
-                 tolls_amount NULLS LAST, ehail_fee NULLS LAST, improvement_surcharge NULLS LAST,
-                 total_amount NULLS LAST, payment_type NULLS LAST, payment_type_description NULLS LAST
+        ORDER BY row_digest
     ) AS rn
     FROM (
         SELECT
@@ -37,7 +32,14 @@ SELECT * EXCLUDE (rn) FROM (
             CASE TRY_CAST(round(payment_type) AS BIGINT)
                 WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
                 WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip'
-                ELSE 'EMPTY' END AS payment_type_description
+                ELSE 'EMPTY' END AS payment_type_description,
+            left(md5(concat_ws('-', coalesce(CAST(VendorID AS VARCHAR), '<null>'), coalesce(strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'), '<null>'), coalesce(strftime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S'), '<null>'),
+                                    coalesce(CAST(store_and_fwd_flag AS VARCHAR), '<null>'), coalesce(CAST(RatecodeID AS VARCHAR), '<null>'), coalesce(CAST(PULocationID AS VARCHAR), '<null>'),
+                                    coalesce(CAST(DOLocationID AS VARCHAR), '<null>'), coalesce(CAST(passenger_count AS VARCHAR), '<null>'), coalesce(CAST(trip_distance AS VARCHAR), '<null>'),
+                                    coalesce(CAST(fare_amount AS VARCHAR), '<null>'), coalesce(CAST(extra AS VARCHAR), '<null>'), coalesce(CAST(mta_tax AS VARCHAR), '<null>'),
+                                    coalesce(CAST(tip_amount AS VARCHAR), '<null>'), coalesce(CAST(tolls_amount AS VARCHAR), '<null>'), coalesce(CAST(ehail_fee AS VARCHAR), '<null>'),
+                                    coalesce(CAST(improvement_surcharge AS VARCHAR), '<null>'), coalesce(CAST(total_amount AS VARCHAR), '<null>'), coalesce(CAST(payment_type AS VARCHAR), '<null>'),
+                                    coalesce(CAST(trip_type AS VARCHAR), '<null>'))), 15) AS row_digest
         FROM green_trips
         WHERE VendorID IS NOT NULL
     )

@@ -1,14 +1,9 @@
 -- Staged medallion trips from all-text columns: ids and codes convert only when they are
 -- digits with optional surrounding spaces; trip_type 1 and ehail_fee 0 on every row.
-SELECT * EXCLUDE (rn) FROM (
+SELECT * EXCLUDE (rn, row_digest) FROM (
     SELECT *, row_number() OVER (
         PARTITION BY vendorid, pickup_datetime
-        ORDER BY tripid NULLS LAST, ratecodeid NULLS LAST, pickup_locationid NULLS LAST,
-                 dropoff_locationid NULLS LAST, dropoff_datetime NULLS LAST, store_and_fwd_flag NULLS LAST,
-                 passenger_count NULLS LAST, trip_distance NULLS LAST, trip_type NULLS LAST,
-                 fare_amount NULLS LAST, extra NULLS LAST, mta_tax NULLS LAST, tip_amount NULLS LAST,
-                 tolls_amount NULLS LAST, ehail_fee NULLS LAST, improvement_surcharge NULLS LAST,
-                 total_amount NULLS LAST, payment_type NULLS LAST, payment_type_description NULLS LAST
+        ORDER BY row_digest
     ) AS rn
     FROM (
         SELECT
@@ -35,7 +30,13 @@ SELECT * EXCLUDE (rn) FROM (
             CASE CASE WHEN regexp_full_match(payment_type, '\s*[0-9]+\s*') THEN TRY_CAST(trim(payment_type) AS BIGINT) END
                 WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge'
                 WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip'
-                ELSE 'EMPTY' END AS payment_type_description
+                ELSE 'EMPTY' END AS payment_type_description,
+            left(md5(concat_ws('-', coalesce(VendorID, '<null>'), coalesce(tpep_pickup_datetime, '<null>'), coalesce(tpep_dropoff_datetime, '<null>'),
+                                    coalesce(passenger_count, '<null>'), coalesce(trip_distance, '<null>'), coalesce(RatecodeID, '<null>'),
+                                    coalesce(store_and_fwd_flag, '<null>'), coalesce(PULocationID, '<null>'), coalesce(DOLocationID, '<null>'),
+                                    coalesce(payment_type, '<null>'), coalesce(fare_amount, '<null>'), coalesce(extra, '<null>'),
+                                    coalesce(mta_tax, '<null>'), coalesce(tip_amount, '<null>'), coalesce(tolls_amount, '<null>'),
+                                    coalesce(improvement_surcharge, '<null>'), coalesce(total_amount, '<null>'))), 15) AS row_digest
         FROM yellow_trips
         WHERE VendorID IS NOT NULL
     )

@@ -5,7 +5,9 @@ projection, then keeps one row per (vendor, pickup instant). Ids and codes conve
 leniently (NULL when they do not convert); the vendor, both times, the distance and the
 amounts convert strictly, so a malformed value fails the job (ANSI casts). The casts run
 before the dedup, so the dedup key is the converted vendor and pickup time and the time
-filters of later jobs can be pushed below the dedup shuffle.
+filters of later jobs can be pushed below the dedup shuffle. The survivor is the row with the
+smallest digest of its raw columns: every job picks the same row, yet converts and shuffles
+only the columns that it reads.
 
 For-hire staging only types and renames; it neither deduplicates nor filters by date.
 """
@@ -30,6 +32,7 @@ from cabflow.operators.relational import dedup_by_key, filter_not_null, project_
 from cabflow.schemas import DEC_SQL, STAGED_FHV_COLUMNS, STAGED_TAXI_COLUMNS
 
 TAXI_KEY = ["vendorid", "pickup_datetime"]
+ROW_DIGEST = "row_digest"
 AMOUNT_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount"]
 LENIENT_CODE_COLUMNS = ["RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "payment_type"]
 
@@ -45,13 +48,12 @@ def _raw_text(df: DataFrame, name: str) -> Column:
 
 
 def typed_taxi_columns(raw: DataFrame, pickup: str, dropoff: str, has_trip_type: bool, has_ehail_fee: bool) -> list[Column]:
-    """The 21 staged columns as expressions over one raw taxi row."""
+    """The staged columns as expressions over one raw taxi row, but for the payment description."""
     types = {f.name: f.dataType for f in raw.schema.fields}
 
     def lenient(name: str) -> Column:
         return safe_cast_int(name, types[name])
 
-    payment_code = lenient("payment_type")
     columns = {
         "tripid": surrogate_key([_raw_text(raw, "VendorID"), _raw_text(raw, pickup)]),
         "vendorid": cast_int("VendorID"),
@@ -65,37 +67,42 @@ def typed_taxi_columns(raw: DataFrame, pickup: str, dropoff: str, has_trip_type:
         "trip_distance": cast_decimal("trip_distance"),
         "trip_type": lenient("trip_type") if has_trip_type else F.lit(1).cast("bigint"),
         "ehail_fee": cast_decimal("ehail_fee") if has_ehail_fee else F.lit(0).cast(DEC_SQL),
-        "payment_type": coalesce_default(payment_code, 0),
-        "payment_type_description": payment_type_description(payment_code),
+        "payment_type": coalesce_default(lenient("payment_type"), 0),
     }
     for amount in AMOUNT_COLUMNS:
         columns.setdefault(amount, cast_decimal(amount))
-    return [columns[name].alias(name) for name in STAGED_TAXI_COLUMNS]
+    return [columns[name].alias(name) for name in STAGED_TAXI_COLUMNS if name in columns]
 
 
-def stage_taxi_trips(raw: DataFrame, pickup: str, dropoff: str, has_trip_type: bool, has_ehail_fee: bool, dedup: bool = True) -> DataFrame:
-    """Shared builder of green and yellow staging."""
-    typed = filter_not_null(raw, "VendorID").select(*typed_taxi_columns(raw, pickup, dropoff, has_trip_type, has_ehail_fee))
-    if not dedup:
-        return typed
-    return dedup_by_key(typed, TAXI_KEY)
+def row_digest(raw: DataFrame) -> Column:
+    """A 60-bit number made from the text of all columns of a raw taxi row that staging uses."""
+    used = [_raw_text(raw, c) for c in raw.columns if c != "congestion_surcharge"]
+    return F.conv(F.substring(surrogate_key(used), 1, 15), 16, 10).cast("bigint")
 
 
-def stage_green_trips(raw: DataFrame) -> DataFrame:
-    """Staged street-hail trips: one row per (vendor, pickup instant), 21 columns.
+def stage_taxi_trips(
+    raw: DataFrame, pickup: str, dropoff: str, has_trip_type: bool, has_ehail_fee: bool, dedup: bool = True, keep_digest: bool = False
+) -> DataFrame:
+    """Shared builder of green and yellow staging; ``keep_digest`` adds the column ``row_digest``."""
+    typed = typed_taxi_columns(raw, pickup, dropoff, has_trip_type, has_ehail_fee)
+    rows = filter_not_null(raw, "VendorID").select(*typed, row_digest(raw).alias(ROW_DIGEST))
+    if dedup:
+        rows = dedup_by_key(rows, TAXI_KEY, ROW_DIGEST)
+    described = rows.withColumn("payment_type_description", payment_type_description("payment_type"))
+    return described.select(*STAGED_TAXI_COLUMNS, *[ROW_DIGEST] * keep_digest)
 
-    The survivor of a group is the row that sorts first by the other staged columns
-    (ascending, NULLs last), which is one of the group's rows and the same on every run.
-    """
-    return stage_taxi_trips(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime", True, True)
+
+def stage_green_trips(raw: DataFrame, keep_digest: bool = False) -> DataFrame:
+    """Staged street-hail trips: one row per (vendor, pickup instant), 21 columns."""
+    return stage_taxi_trips(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime", True, True, keep_digest=keep_digest)
 
 
-def stage_yellow_trips(raw: DataFrame) -> DataFrame:
+def stage_yellow_trips(raw: DataFrame, keep_digest: bool = False) -> DataFrame:
     """Staged medallion trips from the all-text feed, in the same 21 columns as green.
 
     ``trip_type`` is 1 and ``ehail_fee`` 0 on every row.
     """
-    return stage_taxi_trips(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", False, False)
+    return stage_taxi_trips(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", False, False, keep_digest=keep_digest)
 
 
 def stage_fhv_trips(raw: DataFrame) -> DataFrame:
