@@ -1,139 +1,88 @@
 """Incremental jobs: fold arriving batches of raw rows into stored tables.
 
 * ``merge_staged_trips`` keeps one staged row per (service, vendor, pickup instant). The
-  stored table is partitioned by service and pickup month; a batch touches only the
-  partitions its rows fall in, and only those are read, merged and rewritten (dynamic
-  partition overwrite). The merged rows are checkpointed before the write, which both
-  cuts the lineage to the table being replaced and makes any strict-conversion failure
-  surface before anything is written, leaving the table unchanged. The survivor of a
-  key is the least row by the staged columns, so merging a batch twice, or in any batch
-  order, gives the same table as staging everything at once.
-* ``append_fhv_zone_trips`` stages and zone-joins each batch and writes it to its own
-  ``batch_id=`` folder (replacing that folder when a batch is redone), so no batch is
-  ever added twice.
-* ``refresh_quarterly_revenue`` recomputes the quarterly totals of the quarters a merged
-  batch touched (reading only their partitions) and the growth result from the small
-  totals table.
-
-Each job records finished batches in a ``BatchLog`` and skips them on a restart.
+  stored table is partitioned by service and pickup month; a batch reads and writes only the
+  partitions its rows fall in. The survivor of a key is the row with the smallest digest, as in
+  staging, so merging a batch twice, or in any order, gives the same table as staging
+  everything at once.
+* ``append_fhv_zone_trips`` stages and zone-joins each batch and adds it exactly once.
+* ``refresh_quarterly_revenue`` recomputes the totals of the quarters a merged batch touched
+  (reading only their partitions) and the growth result from the small totals table.
+
+All state is kept in ``StoredBatches`` tables under a folder of the caller's choice. Given the same
+folder again, a job skips what is recorded there and goes on with the rest.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabflow.functions import pickup_month, pickup_year
-from cabflow.operators.relational import dedup_by_key
+from cabflow.operators.relational import dedup_by_key, tag_service
 from cabflow.plans import core, marts, staging
 from cabflow.schemas import FHV_ZONE_TRIP_COLUMNS, TAGGED_TAXI_COLUMNS
-from cabflow.sources.batches import BatchLog
-from cabflow.sources.sinks import overwrite_partitions
+from cabflow.sources.batches import StoredBatches
+from cabflow.sources.sinks import publish_table
 
-TAXI_PARTITIONS = ["service_type", "pk_year", "pk_month"]
+TAXI_PARTITIONS = {"service_type": "string", "pk_year": "bigint", "pk_month": "bigint"}
 TAXI_KEY = ["service_type", "vendorid", "pickup_datetime"]
 
 
-def partition_filter(parts: Sequence, columns: Sequence[str]) -> Column:
-    """OR of NULL-safe equalities selecting the listed partitions (pruned at the scan)."""
-    terms = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(p[c])) for c in columns]) for p in parts]
-    return reduce(lambda a, b: a | b, terms)
-
-
-def _read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The stored table at ``path`` read with ``schema``, or None when nothing is stored yet."""
-    try:
-        df = spark.read.schema(schema).option("basePath", path).parquet(path)
-        df.limit(0).collect()
-    except AnalysisException:
-        return None
-    return df
+def _staged_table(spark: SparkSession, state_dir: str) -> StoredBatches:
+    return StoredBatches(spark, f"{state_dir}/staged_trips", TAXI_PARTITIONS)
 
 
 def staged_batch(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
-    """A batch's raw rows staged and tagged, with the partition columns of the stored table."""
-    tagged = core.tagged_taxi_trips(staging.stage_green_trips(green_raw), staging.stage_yellow_trips(yellow_raw))
-    return tagged.withColumns({"pk_year": pickup_year("pickup_datetime"), "pk_month": pickup_month("pickup_datetime")})
+    """A batch's raw rows staged and tagged, with row digests and the stored table's partition columns."""
+    green = tag_service(staging.stage_green_trips(green_raw, keep_digest=True), core.GREEN_LABEL)
+    yellow = tag_service(staging.stage_yellow_trips(yellow_raw, keep_digest=True), core.YELLOW_LABEL)
+    return green.unionByName(yellow).withColumns({"pk_year": pickup_year("pickup_datetime"), "pk_month": pickup_month("pickup_datetime")})
 
 
-def merge_staged_trips(
-    spark: SparkSession,
-    batches: Sequence[tuple[str, DataFrame, DataFrame]],
-    state_dir: str,
-    on_merged: Callable[[list], None] | None = None,
-) -> DataFrame:
+def merge_staged_trips(spark: SparkSession, batches: Sequence[tuple[str, DataFrame, DataFrame]], state_dir: str) -> DataFrame:
     """Merge each (batch_id, green raw, yellow raw) batch into the stored staged table.
 
-    ``on_merged`` is called with the touched partitions after each merged batch, before
-    the batch is recorded. Returns the stored table with the tagged staged columns.
+    A batch with a value that does not convert fails and leaves the table unchanged. Returns the
+    stored table with the tagged staged columns.
     """
-    table = os.path.join(state_dir, "staged_trips")
-    log = BatchLog(spark, os.path.join(state_dir, "merged_batches"))
-    done = log.done()
-    schema = None
+    table = _staged_table(spark, state_dir)
+    done = table.done([batch_id for batch_id, *_ in batches])
     for batch_id, green_raw, yellow_raw in batches:
         if batch_id in done:
             continue
-        incoming = staged_batch(green_raw, yellow_raw)
-        schema = incoming.schema
+        # Staged once, for the list of partitions and for the merge.
+        incoming = staged_batch(green_raw, yellow_raw).checkpoint()
         touched = incoming.select(*TAXI_PARTITIONS).distinct().collect()
-        if touched:
-            stored = _read_stored(spark, table, schema)
-            rows = incoming
-            if stored is not None:
-                rows = stored.where(partition_filter(touched, TAXI_PARTITIONS)).select(*incoming.columns).unionByName(incoming)
-            merged = dedup_by_key(rows, TAXI_KEY).checkpoint(eager=True)
-            overwrite_partitions(merged, table, TAXI_PARTITIONS)
-            if on_merged is not None:
-                on_merged(touched)
-        log.mark(batch_id)
-    if schema is None:
-        schema = staged_batch(*batches[0][1:]).schema if batches else None
-    stored = _read_stored(spark, table, schema) if schema is not None else None
+        if not touched:
+            table.add(batch_id, None)
+            continue
+        stored = table.read(touched)
+        rows = incoming if stored is None else stored.unionByName(incoming)
+        table.add(batch_id, dedup_by_key(rows, TAXI_KEY, staging.ROW_DIGEST), touched)
+    stored = table.read()
     if stored is None:
-        raise ValueError("no batch has been merged yet")
+        raise ValueError("no trips have been merged yet")
     return stored.select(*TAGGED_TAXI_COLUMNS)
 
 
-def append_fhv_zone_trips(
-    spark: SparkSession,
-    batches: Sequence[tuple[str, DataFrame]],
-    zones: DataFrame,
-    state_dir: str,
-) -> DataFrame:
+def append_fhv_zone_trips(spark: SparkSession, batches: Sequence[tuple[str, DataFrame]], zones: DataFrame, state_dir: str) -> DataFrame:
     """Append each (batch_id, raw FHV rows) batch, staged and zone-joined, exactly once."""
-    table = os.path.join(state_dir, "fhv_zone_trips")
-    log = BatchLog(spark, os.path.join(state_dir, "appended_batches"))
-    done = log.done()
+    table = StoredBatches(spark, f"{state_dir}/fhv_zone_trips")
+    done = table.done([batch_id for batch_id, _ in batches])
     zone_dim = core.build_zone_dimension(zones)
     for batch_id, raw in batches:
-        if batch_id in done:
-            continue
-        kept = core.build_fhv_zone_trips(staging.stage_fhv_trips(raw), zone_dim)
-        kept.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
-        log.mark(batch_id)
-        done.add(batch_id)
-    if not done:
+        if batch_id not in done:
+            table.add(batch_id, core.build_fhv_zone_trips(staging.stage_fhv_trips(raw), zone_dim))
+    stored = table.read()
+    if stored is None:
         raise ValueError("no batch has been appended yet")
-    # Only recorded batches count: a folder left by a batch that stopped part-way is ignored.
-    return spark.read.parquet(*[os.path.join(table, f"batch_id={b}") for b in sorted(done)]).select(*FHV_ZONE_TRIP_COLUMNS)
+    return stored.select(*FHV_ZONE_TRIP_COLUMNS)
 
 
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("service_type", T.StringType()),
-        T.StructField("pk_year", T.LongType()),
-        T.StructField("pk_quarter", T.LongType()),
-        T.StructField("trips", T.LongType()),
-        T.StructField("revenue", T.DecimalType(38, 9)),
-    ]
-)
+QUARTERS = {"service_type": "string", "pk_year": "bigint", "pk_quarter": "bigint"}
 
 
 def refresh_quarterly_revenue(
@@ -144,34 +93,34 @@ def refresh_quarterly_revenue(
 ) -> DataFrame:
     """Merge batches into staging and keep the quarterly revenue growth result current.
 
-    After each merged batch the totals of the touched quarters are recomputed from their
-    staged partitions, the totals table (one row per service and quarter) is rewritten,
-    and the growth result is rewritten from it. Returns the stored growth result.
+    After each merged batch the totals of the quarters it touched are recomputed from their staged
+    partitions, and the growth result is published anew under ``quarterly_revenue_growth`` in
+    ``state_dir`` (``sources.sinks.current_table`` reads it). Returns that result.
     """
-    staged_table = os.path.join(state_dir, "staged_trips")
-    totals_path = os.path.join(state_dir, "quarterly_totals")
-    result_path = os.path.join(state_dir, "quarterly_revenue_growth")
-
-    def refresh(touched: list) -> None:
+    staged = _staged_table(spark, state_dir)
+    totals = StoredBatches(spark, f"{state_dir}/quarterly_totals", QUARTERS)
+
+    def publish() -> DataFrame:
+        stored = totals.read()
+        if stored is None:
+            raise ValueError("no dated trips have been merged yet")
+        growth = marts.quarterly_revenue_growth_from_totals(stored.where(F.col("pk_year").isin(list(years))))
+        result = growth.select("service_type", "year_quarter", F.col("change_percentage").cast("double"))
+        return publish_table(result.coalesce(1), f"{state_dir}/quarterly_revenue_growth")
+
+    done = totals.done([batch_id for batch_id, *_ in batches])
+    result = None
+    for batch in batches:
+        if batch[0] in done:
+            continue
+        merge_staged_trips(spark, [batch], state_dir)
         # NULL pickups are not in the totals, so only dated partitions matter.
-        quarters = {(p["service_type"], p["pk_year"], (p["pk_month"] - 1) // 3 + 1) for p in touched if p["pk_year"] is not None}
-        if not quarters:
-            return
-        months = [{"service_type": s, "pk_year": y, "pk_month": m} for s, y, q in quarters for m in range(3 * q - 2, 3 * q + 1)]
-        staged = spark.read.option("basePath", staged_table).parquet(staged_table)
-        staged = staged.withColumns({"pk_year": F.col("pk_year").cast("bigint"), "pk_month": F.col("pk_month").cast("bigint")})
-        fresh = marts.quarterly_revenue(staged.where(partition_filter(months, TAXI_PARTITIONS)))
-        fresh = fresh.select(*[F.col(f.name).cast(f.dataType) for f in TOTALS_SCHEMA.fields])
-        old = _read_stored(spark, totals_path, TOTALS_SCHEMA)
-        if old is not None:
-            keys = [{"service_type": s, "pk_year": y, "pk_quarter": q} for s, y, q in quarters]
-            old = old.where(~partition_filter(keys, ["service_type", "pk_year", "pk_quarter"]))
-            fresh = old.unionByName(fresh)
-        totals = fresh.checkpoint(eager=True)
-        totals.coalesce(1).write.mode("overwrite").parquet(totals_path)
-        growth = marts.quarterly_revenue_growth_from_totals(totals.where(F.col("pk_year").isin(list(years))))
-        growth.coalesce(1).write.mode("overwrite").parquet(result_path)
-
-    merge_staged_trips(spark, batches, state_dir, on_merged=refresh)
-    return spark.read.parquet(result_path).select("service_type", "year_quarter", F.col("change_percentage").cast("double"))
-
+        touched = {(p.service_type, p.pk_year, (p.pk_month - 1) // 3 + 1) for p in staged.touched(batch[0]) if p.pk_year is not None}
+        if not touched:
+            totals.add(batch[0], None)
+            continue
+        months = [{"service_type": s, "pk_year": y, "pk_month": m} for s, y, q in touched for m in range(3 * q - 2, 3 * q + 1)]
+        fresh = marts.quarterly_revenue(staged.read(months))
+        totals.add(batch[0], fresh.coalesce(1), sorted(touched))
+        result = publish()
+    return result if result is not None else publish()

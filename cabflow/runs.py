@@ -9,8 +9,9 @@ DataFrame; nothing is collected to the driver.
 * The model jobs (zone dimension, both fact tables, the three marts) write their result
   as a table named after the job under the session's ``spark.checkpoint.dir`` and return the
   stored table. A complete new version replaces the last one; a failed run changes nothing.
-* Jobs that keep state between batches (the incremental and full-build jobs) store it
-  under the same folder.
+* The incremental jobs and the full build take the folder that holds their tables. Given the
+  same folder again they resume, or replace what is there. Without one, each call starts anew in a
+  folder of its own under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -335,10 +336,12 @@ def sampled_quarterly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fhv_travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on January to November 2019 and score December 2019."""
+    """Trips of December 2019 with the travel time predicted from January to November.
+
+    ``travel_time_model.model_metrics`` gives the error over these rows.
+    """
     features = travel_time_model.trip_features(_fhv_zone_trips(spark, folder))
-    scored = travel_time_model.fit_and_score(features, "2019-01-01", "2019-12-01", "2020-01-01")
-    return travel_time_model.model_metrics(scored)
+    return travel_time_model.fit_and_score(features, "2019-01-01", "2019-12-01", "2020-01-01")
 
 
 # --- full build and incremental jobs -----------------------------------------------------------
@@ -347,9 +350,9 @@ def fhv_travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
 ARRIVAL_BATCHES = 4
 
 
-def full_refresh_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build every model into a fresh folder under the session's checkpoint folder."""
-    result, _ = build.full_refresh_build(spark, _feeds(spark, folder), fresh_work_path(spark, "full_refresh_build"))
+def full_refresh_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build every model as a table under ``target``, replacing its earlier version there."""
+    result, _ = build.full_refresh_build(spark, _feeds(spark, folder), target or fresh_work_path(spark, "full_refresh_build"))
     return result
 
 
@@ -361,23 +364,23 @@ def _taxi_batches(spark: SparkSession, folder: str) -> list:
     return [(f"{i:05d}", g, y) for i, (g, y) in enumerate(zip(green_parts, yellow_parts))]
 
 
-def incremental_staged_trips_merge(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_staged_trips_merge(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Merge the taxi feeds in four arrival batches into a stored staged table."""
-    return incremental.merge_staged_trips(spark, _taxi_batches(spark, folder), fresh_work_path(spark, "incremental_staged_trips_merge"))
+    return incremental.merge_staged_trips(spark, _taxi_batches(spark, folder), state_dir or fresh_work_path(spark, "incremental_staged_trips_merge"))
 
 
-def incremental_fhv_zone_trips_append(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_fhv_zone_trips_append(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Append the FHV feed in four arrival batches to the stored FHV zone trips."""
     feeds = _feeds(spark, folder)
     fhv = feeds.fhv()
     parts = batches.file_order_batches(fhv, batches.batch_bounds(fhv.count(), ARRIVAL_BATCHES))
     return incremental.append_fhv_zone_trips(
-        spark, [(f"{i:05d}", p) for i, p in enumerate(parts)], feeds.zones(), fresh_work_path(spark, "incremental_fhv_zone_trips_append")
+        spark, [(f"{i:05d}", p) for i, p in enumerate(parts)], feeds.zones(), state_dir or fresh_work_path(spark, "incremental_fhv_zone_trips_append")
     )
 
 
-def incremental_quarterly_revenue_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_quarterly_revenue_refresh(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Keep quarterly revenue growth current while four taxi batches are merged."""
     return incremental.refresh_quarterly_revenue(
-        spark, _taxi_batches(spark, folder), fresh_work_path(spark, "incremental_quarterly_revenue_refresh")
+        spark, _taxi_batches(spark, folder), state_dir or fresh_work_path(spark, "incremental_quarterly_revenue_refresh")
     )

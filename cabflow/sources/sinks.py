@@ -16,25 +16,7 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def materialize_table(df: DataFrame, target: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> int:
-    """Store ``df`` at path ``target``, replacing what was there, and return its row count.
-
-    The count comes from reading the written files back, so the result is not computed
-    twice.
-    """
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
-    return df.sparkSession.read.format(fmt).load(target).count()
-
-
-def scan_model(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table stored by ``materialize_table``."""
-    return spark.read.format(fmt).load(target)
-
-
-def publish_table(df: DataFrame, target: str) -> DataFrame:
+def publish_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as the current version of table ``target`` and return it read back.
 
     Every version has a folder of its own and is recorded only once it is complete. A write that
@@ -42,18 +24,28 @@ def publish_table(df: DataFrame, target: str) -> DataFrame:
     """
     spark = df.sparkSession
     version = f"{target}/versions/{uuid.uuid4().hex}"
-    df.write.parquet(version)
+    df.write.partitionBy(*partition_by).parquet(version)
     record = spark.range(1).select(F.lit(time.time_ns()).alias("at"), F.lit(version).alias("path"))
     record.write.mode("append").parquet(f"{target}/log")
     return spark.read.parquet(version)
 
 
+def materialize_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> int:
+    """Publish ``df`` in full as table ``target`` and return its row count, taken from the written files."""
+    return publish_table(df, target, partition_by).count()
+
+
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """The version of ``target`` that was published last."""
+    """The version of table ``target`` that was published last."""
     last = spark.read.parquet(f"{target}/log").agg(F.max_by("path", "at")).first()[0]
     return spark.read.parquet(last)
 
 
+def scan_model(spark: SparkSession, target: str) -> DataFrame:
+    """Read a model stored by ``materialize_table``."""
+    return current_table(spark, target)
+
+
 def overwrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
     """Replace only the partitions of ``target`` that ``df`` has rows for (dynamic overwrite)."""
     spark = df.sparkSession

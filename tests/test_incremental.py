@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from cabflow import runs
 from cabflow.plans import incremental, marts
 from cabflow.sources import TripFeeds, batches
+from cabflow.sources.batches import StoredBatches
+from cabflow.sources.sinks import current_table
 from tests.helpers import df_bag
 
 
@@ -52,3 +57,53 @@ def test_quarterly_refresh_equals_one_shot_growth(spark, sf_small, scratch_dir):
     got = incremental.refresh_quarterly_revenue(spark, _taxi_batches(spark, sf_small, 3), os.path.join(scratch_dir, "refresh"))
     expected = marts.quarterly_revenue_growth(runs.stage_green_trips(spark, sf_small), runs.stage_yellow_trips(spark, sf_small))
     assert df_bag(got) == df_bag(expected)
+
+
+def test_a_stop_between_writing_and_recording_is_made_good_by_a_restart(spark, sf_small, scratch_dir, monkeypatch):
+    expected = marts.quarterly_revenue_growth(runs.stage_green_trips(spark, sf_small), runs.stage_yellow_trips(spark, sf_small))
+    arrivals, state = _taxi_batches(spark, sf_small, 2), os.path.join(scratch_dir, "stopped")
+    record, calls = StoredBatches._record, []
+
+    def stop_at_some_calls(table, entries):
+        calls.append(table.path)
+        if len(calls) in (2, 4):  # the totals of the first batch, then the trips of the second
+            raise RuntimeError("stopped")
+        record(table, entries)
+
+    monkeypatch.setattr(StoredBatches, "_record", stop_at_some_calls)
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.refresh_quarterly_revenue(spark, arrivals, state)
+    got = incremental.refresh_quarterly_revenue(spark, arrivals, state)
+    assert df_bag(got) == df_bag(expected)
+    assert df_bag(incremental.merge_staged_trips(spark, arrivals, state)) == df_bag(runs.tagged_taxi_trips(spark, sf_small))
+    assert df_bag(current_table(spark, f"{state}/quarterly_revenue_growth")) == df_bag(expected)
+
+
+def test_a_batch_that_does_not_convert_leaves_the_table(spark, sf_small, scratch_dir):
+    (first, green, yellow), (second, more_green, more_yellow) = _taxi_batches(spark, sf_small, 2)
+    state = os.path.join(scratch_dir, "strict")
+    before = incremental.merge_staged_trips(spark, [(first, green, yellow)], state)
+    rows = df_bag(before)
+    bad = more_yellow.withColumn("fare_amount", F.lit("ten"))  # made up for the test
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        incremental.merge_staged_trips(spark, [(second, more_green, bad)], state)
+    assert df_bag(incremental.merge_staged_trips(spark, [(first, green, yellow)], state)) == rows
+    incremental.merge_staged_trips(spark, [(second, more_green, more_yellow)], state)
+    assert df_bag(before) == rows
+
+
+def test_full_build_skips_what_reads_a_failed_model_and_keeps_its_earlier_output(spark, sf_small, scratch_dir, monkeypatch):
+    from cabflow.plans import build
+
+    first = {r.model: r for r in runs.full_refresh_build(spark, sf_small, scratch_dir).collect()}
+    skipped = {"build_fact_trips", "quarterly_revenue_growth", "monthly_fare_percentiles"}
+    written = {m for m, r in first.items() if r.status == "written"}
+    report = build.checks.taxi_quality_report
+    for status in ("pass", "error"):
+        monkeypatch.setattr(build.checks, "taxi_quality_report", lambda *a, s=status: report(*a).withColumn("status", F.lit(s)))
+        result = {r.model: r for r in runs.full_refresh_build(spark, sf_small, scratch_dir).collect()}
+        assert {m for m, r in result.items() if r.status == "skipped"} == (skipped if status == "error" else set())
+        for model in skipped:
+            assert current_table(spark, f"{scratch_dir}/{model}").count() > 0
+    assert set(first) - written <= skipped
