@@ -70,6 +70,8 @@ class LanguageModel:
 
     def predict(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Number of the likeliest language of each text, and its probability."""
+        if not self.languages:
+            return np.zeros(texts.rows, np.int64), np.zeros(texts.rows)
         rows, buckets = subwords(texts)
         sums = np.stack([np.bincount(rows, column[buckets], texts.rows) for column in self.table.T], axis=1)
         counts = np.maximum(np.bincount(rows, minlength=texts.rows), 1)
@@ -130,7 +132,7 @@ def fit(counts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languag
 def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
     """Learn the languages named in ``docs`` from at most ``SAMPLE`` documents of each.
 
-    Raises ``ValueError`` when no document names one.
+    When no document names one, the model knows none and every text is ``und``.
     """
     known = docs.where(docs[text].isNotNull())
     chosen = sample_ids(known, language, doc_id, SAMPLE)
@@ -149,7 +151,7 @@ def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = map_text(texts, "text", "buckets binary, counts binary", measure, ["doc_id", "label"]).orderBy("doc_id").collect()
     rows = [r for r in rows if r["buckets"]]
     if not rows:
-        raise ValueError("no document with letters names its language")
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 0.0)
     languages = sorted({r["label"] for r in rows})
     counts = [(np.frombuffer(r["buckets"], "<u2").astype(np.int64), np.frombuffer(r["counts"], "<u4")) for r in rows]
     return fit(counts, np.array([languages.index(r["label"]) for r in rows]), languages)

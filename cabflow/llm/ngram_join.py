@@ -85,10 +85,9 @@ def _sketch(docs: DataFrame, width: int, similarity: float, doc_id: str, text: s
 class Block:
     """Some members' n-gram sets, and those of them that are similar."""
 
-    def __init__(self, owners: np.ndarray, grams: np.ndarray, sides: np.ndarray, percent: int):
-        """``sides``: members of one side are compared with those of the other; all, if it is one side."""
-        self.percent, self.sides = percent, sides
-        self.crossed = len(np.unique(sides)) > 1
+    def __init__(self, owners: np.ndarray, grams: np.ndarray, sides: np.ndarray, crossed: bool, percent: int):
+        """``crossed``: compare members of different sides only, else all with each other."""
+        self.percent, self.sides, self.crossed = percent, sides, crossed
         self.sizes = np.bincount(owners, minlength=len(sides))
         order = np.argsort(grams, kind="stable")
         owners, grams = owners[order], grams[order]
@@ -198,7 +197,8 @@ def _join_blocks(members: DataFrame, width: int, percent: int) -> DataFrame:
         for table in groups(batches):
             ids, copies = table.column("member").to_numpy(), table.column("copies").to_numpy()
             owners, grams = ngram_sets(texts_of(table.column("text").combine_chunks()), width)
-            block = Block(owners, grams, table.column("tile").to_numpy(), percent)
+            crossed = table.column("low")[0] != table.column("high")[0]
+            block = Block(owners, grams, table.column("tile").to_numpy(), crossed, percent)
             group, links = ids.copy(), np.zeros(len(ids), np.int64)
             for member, close in block.similar():
                 links[member] = copies[close].sum()
@@ -257,9 +257,13 @@ def link_documents(
     )
 
 
-def keep_one_of_each_group(
-    docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group, with their columns as they are."""
-    first = link_documents(docs, width, percent, doc_id, text).where("doc_id = component_id").select(F.col("doc_id").alias("__first"))
-    return docs.join(first, docs[doc_id] == first["__first"], "left_semi")
+def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
+    """One row of ``docs`` from each group of linked documents, with its columns as they are.
+
+    Rows are told apart by number, so ids don't matter: of repeated rows one stays, and a row
+    without an id, or with the id of another, stays if its text is the first of its group. Texts
+    without words are in no group and stay.
+    """
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
+    first = link_documents(numbered, width, percent, "__row", text).where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return numbered.join(first, "__row", "left_semi").drop("__row")

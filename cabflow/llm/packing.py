@@ -149,13 +149,11 @@ def pack(
                 for sequence in packer.add(Piece(number, 0, ids, len(ids))):
                     closed.append(sequence)
                 number += 1
-                if len(closed) >= 256:
+                if len(closed) >= 256 or i == batch.num_rows - 1:
                     yield table(closed)
                     closed = []
                     open_rows = {piece.row for window in packer.windows for piece in window}
                     waiting = {row: waiting[row] for row in open_rows}
-            if closed:
-                yield table(closed)
         if number:
             yield table(list(packer.finish()))
 

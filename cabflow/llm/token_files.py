@@ -87,13 +87,12 @@ def _blocks(docs: Iterator[tuple[int, bytes]]) -> Iterator[tuple[list[int], list
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:
     """Tokenize ``text`` of every row, append ``end_id`` and write the files under the new folder ``path``.
 
-    Rows are in ascending order of ``doc_id``; rows that share one follow each other by text. A
-    null text counts as empty. Rows without an id can't be ordered or found again, so they raise
-    an error. No rows give files without blocks.
+    Rows are in ascending order of ``doc_id``, those without one first; rows that share an id are
+    ordered by the hash of their text, so however many they are, they spread over the files. A null
+    text counts as empty. No rows give files without blocks.
     """
     end = np.array([end_id], "<u4").tobytes()
-    key = F.coalesce(docs[doc_id].cast("long"), F.raise_error(F.lit("a document has no id")).cast("long"))
-    rows = docs.select(key.alias("doc_id"), docs[text].alias("text"))
+    rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).ids
@@ -111,7 +110,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
 
     names = ["part", "block", "start", "doc_ids", "lengths", "ranks", "controls", "payload"]
     kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2 + [pa.binary()] * 3
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(run, FILE_SCHEMA).write.parquet(path)
 
 

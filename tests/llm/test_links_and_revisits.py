@@ -69,6 +69,23 @@ def test_join_of_an_empty_table(spark):
     assert ngram_join.keep_one_of_each_group(empty).schema == empty.schema
 
 
+def test_one_row_of_each_group_stays(spark):
+    words = [" ".join(f"{letter}{i}" for i in range(40)) for letter in "abcde"]
+    rows = [  # repeated rows, a repeated id, missing ids, near copies and texts without words
+        (1, words[0]), (1, words[0]), (1, words[1]), (None, words[2]), (None, words[2] + " more"), (None, words[3]),
+        (2, words[4] + " more"), (3, words[4]), (4, None), (5, ""), (None, None),
+    ]
+    kept = ngram_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "")[:2] for r in kept) == ["", "", "", "a0", "b0", "c0", "d0", "e0"]
+
+
+def test_links_are_counted_once_when_a_tile_is_empty(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE_NGRAMS", 30)
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, text), (2, text + " x"), (3, text + " y")], "doc_id long, text string")
+    assert {(r.component_id, r.n_links) for r in ngram_join.link_documents(docs).collect()} == {(1, 2)}
+
+
 def test_components(spark):
     draw = random.Random(3)
     links = [(draw.randrange(400), draw.randrange(400)) for _ in range(260)] + [(i, i + 1) for i in range(1000, 1060)]
@@ -100,6 +117,12 @@ def test_revisits(spark):
     assert resolve_revisits(records.limit(0)).count() == 0
 
 
+def test_pipeline_of_empty_tables(spark, sf_mid, scratch_dir):
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{sf_mid}/{name}.parquet").limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
 def test_stages_keep_clean_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet").where("quality = 1")

@@ -53,8 +53,9 @@ def test_token_files(spark, docs, ids, scratch_dir):
     assert start == sum(len(x) + 1 for x in ids.values())
     token_files.write_token_files(docs.limit(0), path + "-empty", tokenizer_path(), end_id=2)
     assert token_files.read_token_files(spark, path + "-empty").count() == 0
-    with pytest.raises(Exception):
-        token_files.write_token_files(docs.selectExpr("cast(null as long) doc_id", "text"), path + "-bad", tokenizer_path(), 2)
+    token_files.write_token_files(docs.selectExpr("nullif(doc_id, 20) doc_id", "text"), path + "-null", tokenizer_path(), 2)
+    first = token_files.read_token_files(spark, path + "-null").where("start = 0").first()
+    assert (first.doc_id, first.n_tokens) == (None, len(ids[20]) + 1)
 
 
 @pytest.mark.parametrize("length", [2048, 64, 1])
