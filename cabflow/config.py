@@ -32,20 +32,26 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+#: Bounds for very large inputs: map tasks times shuffle partitions is the number of blocks to serve.
+MOST_SCAN_TASKS = 50_000
+MOST_PARTITIONS = 20_000
+
+
 def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 200) -> dict[str, str]:
     """Scan and shuffle sizes for jobs reading about ``input_bytes`` of raw feeds.
 
-    Scans split files into ``partition_bytes`` pieces; shuffles start with one partition
-    per ``partition_bytes`` of input (staging shuffles whole rows, so shuffle volume is of
-    the order of the input) and AQE merges the small ones towards half that size after each
-    stage. 100 TB of input gives about 370,000 initial shuffle partitions, each small
-    enough to sort in executor memory without spilling most of it.
+    Scans split files into pieces of ``partition_bytes``, or larger ones if there were more than
+    ``MOST_SCAN_TASKS`` of them. Shuffles start with one partition per ``partition_bytes`` of
+    input, at most ``MOST_PARTITIONS``, and AQE merges the small ones towards half that size after
+    each stage. 100 TB of input gives splits of 2 GB and 20,000 partitions; as staging shuffles
+    keys, digests and the columns a job reads, about a tenth of the input, these hold 500 MB each.
     """
     if input_bytes < 0 or partition_bytes <= 0:
         raise ValueError("input_bytes must be >= 0 and partition_bytes > 0")
-    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    partitions = max(min_partitions, min(MOST_PARTITIONS, -(-input_bytes // partition_bytes)))
+    split_bytes = max(partition_bytes, -(-input_bytes // MOST_SCAN_TASKS))
     return {
-        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),

@@ -8,6 +8,7 @@ zone lookup (Unknown zones pass), and the payment code is in the accepted list.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,10 +91,45 @@ def taxi_quality_report(
     counts = service_failures("green", green_staged, zones, accepted).unionByName(
         service_failures("yellow", yellow_staged, zones, accepted)
     )
+    return graded(counts)
+
+
+def graded(counts: DataFrame) -> DataFrame:
+    """Add severity and status to failure counts: check_name, severity, failures, status."""
     severity = F.when(F.col("check_name").isin(sorted(ERROR_CHECKS)), F.lit(ERROR)).otherwise(F.lit(WARN))
     return with_status(counts.select("check_name", severity.alias("severity"), "failures"))
 
 
+def batch_failures(tagged: DataFrame, zones: DataFrame, accepted: Sequence[int] = ACCEPTED_PAYMENT_TYPES) -> DataFrame:
+    """What one batch of tagged taxi trips adds to the checks: check_name, value, failures.
+
+    Rejected payment codes have a row each, with the code as ``value``, since a code counts once
+    however many batches hold it. The other counts have no value and add up.
+    """
+    parts = []
+    for prefix, service in (("green", GREEN_LABEL), ("yellow", YELLOW_LABEL)):
+        staged = tagged.where(F.col("service_type") == service)
+        codes = f"{prefix}_payment_type_accepted_values"
+        counts = service_failures(prefix, staged, zones, accepted).where(F.col("check_name") != codes)
+        parts.append(counts.select("check_name", F.lit(None).cast("string").alias("value"), "failures"))
+        rejected = check_accepted_values(staged, "payment_type", accepted)
+        parts.append(rejected.select(F.lit(codes).alias("check_name"), F.col("payment_type").cast("string").alias("value"), F.lit(1).cast("bigint").alias("failures")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def report_of_batches(failures: DataFrame) -> DataFrame:
+    """The quality report over the ``batch_failures`` of all batches; without any, every check passes."""
+    names = [
+        f"{prefix}_{check}"
+        for prefix in ("green", "yellow")
+        for check in ("tripid_unique", "tripid_not_null", "pickup_locationid_relationships", "dropoff_locationid_relationships", "payment_type_accepted_values")
+    ]
+    counted = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("failures"))), F.lit(0)) + F.count_distinct("value")
+    totals = failures.groupBy("check_name").agg(counted.alias("failures"))
+    every = failures.sparkSession.createDataFrame([(name,) for name in names], "check_name string")
+    return graded(every.join(totals, "check_name", "left").withColumn("failures", F.coalesce("failures", F.lit(0))))
+
+
 def _tagged_pair(green_staged: DataFrame, yellow_staged: DataFrame, fn) -> DataFrame:
     return fn(green_staged).select(F.lit(GREEN_LABEL).alias("service_type"), "*").unionByName(
         fn(yellow_staged).select(F.lit(YELLOW_LABEL).alias("service_type"), "*")

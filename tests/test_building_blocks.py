@@ -111,7 +111,9 @@ def test_sizing_conf_scales_shuffle_partitions_with_input():
     small = sizing_conf(10 << 20)
     assert small["spark.sql.shuffle.partitions"] == "200"
     big = sizing_conf(100 * 10**12)
-    assert int(big["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 << 20))
+    assert (big["spark.sql.shuffle.partitions"], big["spark.sql.files.maxPartitionBytes"]) == ("20000", str(2 * 10**9))
+    middle = sizing_conf(1 << 40)
+    assert (middle["spark.sql.shuffle.partitions"], middle["spark.sql.files.maxPartitionBytes"]) == ("4096", str(256 << 20))
     assert big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == big["spark.sql.shuffle.partitions"]
     with pytest.raises(ValueError):
         sizing_conf(-1)
