@@ -153,7 +153,9 @@ class Block:
         smallest = min(int(self.sizes[i]) for i in below)
         most = np.minimum(overlap + remaining, self.sizes)
         possible = (100 + self.percent) * most >= self.percent * (self.sizes + smallest)
-        return int(np.count_nonzero(possible)) <= (1 if len(below) == 1 else 0)
+        if len(below) == 1:
+            possible[below[0]] = False
+        return not possible.any()
 
     def _finish(self, member: int, depth: int, overlap: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Add the rest of one member's grams and compare it with all others."""

@@ -50,6 +50,9 @@ def test_join_equals_all_pairs(spark, monkeypatch, tile, width, percent):
             for _ in range(draw.randint(0, 4)):
                 words[draw.randrange(len(words))] = draw.choice(vocabulary)
             texts.append(" ".join(words))
+    # The second text is linked with the first, though many of its n-grams are in no other text.
+    w, a, z = ([f"{letter}{i}" for i in range(100)] for letter in "waz")
+    texts += [" ".join(words) for words in (w[1:92], w[1:91] + a[1:14], w[1:74] + a[8:14] + z[1:13])]
     draw.shuffle(texts)
     sets = {i: shingles(t, width) for i, t in enumerate(texts)}
     links = [
