@@ -2,8 +2,9 @@
 
 The references are learned from the corpus: for each language the median share of every character
 class and the mean share of every common word, over all documents that pass the base rules. A
-document is compared with all references and judged by the nearest, so its language need not be
-known. Short texts are too noisy to judge; minimum lengths guard each comparison.
+document is compared with all references and needs to fit one of them, so its language need not be
+known. How far common words may stray is learned for each language, too, from how far its documents
+usually do. Short texts are too noisy to judge; minimum lengths guard each comparison.
 """
 
 from __future__ import annotations
@@ -30,16 +31,20 @@ class Rules:
     reference_words: int = 50
     character_distance: float = 0.17
     character_words: int = 20
-    common_distance: float = 0.4
+    #: Common words may stray this much further than this share of their language's documents. The
+    #: share leaves room for unsound documents among them.
+    common_usual: float = 0.75
+    common_margin: float = 0.1
     common_words: int = 200
 
 
 @dataclass(frozen=True)
 class References:
-    """One row a language: shares of the character classes and of the common words."""
+    """One row a language: shares of the character classes and of the common words, and how far the latter may stray."""
 
     characters: np.ndarray
     common: np.ndarray
+    common_limits: np.ndarray
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
@@ -71,7 +76,33 @@ def learn_references(docs: DataFrame, rules: Rules = Rules(), text: str = "text"
     means = [F.avg(F.col("common")[i]).alias(f"w{i}") for i in range(len(set(COMMON_WORDS)) + 1)]
     rows = shares.where("usable and language is not null").groupBy("language").agg(*medians, *means).orderBy("language").collect()
     table = np.array([row[1:] for row in rows], float).reshape(len(rows), len(medians) + len(means))
-    return References(_shares(table[:, : len(medians)]), table[:, len(medians) :])
+    characters, common = _shares(table[:, : len(medians)]), table[:, len(medians) :]
+    limits = _common_limits(docs, [row.language for row in rows], characters, common, rules, text, language) if rows else np.empty(0)
+    return References(characters, common, limits)
+
+
+def _common_limits(
+    docs: DataFrame, languages: list, characters: np.ndarray, common: np.ndarray, rules: Rules, text: str, language: str
+) -> np.ndarray:
+    """How far common words may stray from each language's reference.
+
+    Measured on documents long enough to be judged; a language without any takes all that shaped its reference.
+    """
+
+    def measure(column: pa.Array) -> list[pa.Array]:
+        p = profile(column, 5)
+        usable = ~_base_failed(p, rules) & (p.words >= rules.reference_words)
+        usable &= _distances(p.classes, characters).min(0) <= rules.character_distance
+        return [pa.array(usable), pa.array(p.words >= rules.common_words), pa.array(list(_distances(p.common, common).T), pa.list_(pa.float64()))]
+
+    added = "usable boolean, judged boolean, distances array<double>"
+    strays = map_text(docs.select(docs[language].alias("language"), docs[text].alias("text")), "text", added, measure, ["language"])
+    place = F.array_position(F.array(*map(F.lit, languages)), F.col("language")).cast("int")
+    own = strays.where("usable and language is not null").select("language", "judged", F.element_at("distances", place).alias("own"))
+    usual = [F.percentile_approx(d, rules.common_usual) for d in (F.when(F.col("judged"), F.col("own")), F.col("own"))]
+    found = {row.language: row.usual for row in own.groupBy("language").agg(F.coalesce(*usual).alias("usual")).collect()}
+    # Without a document of ordinary characters nothing is known of a language's common words.
+    return np.array([found.get(one, 1.0) for one in languages]) + rules.common_margin
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -84,27 +115,29 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((divergence(p) + divergence(q)) / 2, 0, 1))
 
 
+def _distances(counts: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Distance of each text's shares (columns) from each reference (rows)."""
+    shares = _shares(counts)
+    return np.array([distance(shares, one) for one in known])
+
+
 def judge(docs: DataFrame, references: References, rules: Rules = Rules(), text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add the counts and the verdict to every row.
 
     Added: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    character_distance and common_distance (null without references) and kept. Input columns with
+    character_distance and common_distance (to the nearest reference; null without any) and kept. Input columns with
     these names are replaced. A null text is judged like an empty one: rejected for its length.
     """
 
-    def nearest(counts: np.ndarray, known: np.ndarray) -> np.ndarray:
-        shares = _shares(counts)
-        return np.min([distance(shares, one) for one in known], axis=0)
-
     def measure(column: pa.Array) -> list[pa.Array]:
         p = profile(column, 5)
         failed = _base_failed(p, rules)
         kept, distances = ~failed, [pa.nulls(len(failed), pa.float64())] * 2
         if len(references.characters):
-            characters, common = nearest(p.classes, references.characters), nearest(p.common, references.common)
+            characters, common = _distances(p.classes, references.characters).min(0), _distances(p.common, references.common)
             kept &= (characters <= rules.character_distance) | (p.words < rules.character_words)
-            kept &= (common <= rules.common_distance) | (p.words < rules.common_words)
-            distances = [pa.array(characters), pa.array(common)]
+            kept &= (common <= references.common_limits[:, None]).any(0) | (p.words < rules.common_words)
+            distances = [pa.array(characters), pa.array(common.min(0))]
         counts = [p.words, p.word_chars, p.symbols, p.repeated_lines, p.repeated_words]
         return [*(pa.array(c, pa.int64()) for c in counts), pa.array(failed), *distances, pa.array(kept)]
 
