@@ -2,13 +2,14 @@
 
 An Aho-Corasick automaton finds every vocabulary piece that ends at each character; dynamic
 programming keeps the best score up to there and the number of pieces on that path. Ties go the
-tokenizer's way: the piece that starts first wins. Words are counted apart, as no piece spans a
-space, and remembered.
+tokenizer's way: the piece that starts first wins. Words, each with all spaces before it, are counted
+apart and remembered, unless the vocabulary has pieces that go on from one word to the next.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 import ahocorasick
 import numpy as np
@@ -44,7 +45,7 @@ def ranked_vocabulary(path: str) -> list[tuple[str, float]]:
 
 
 class PieceCounter(dict):
-    """Maps a word, with its leading ``SPACE``, to its number of pieces.
+    """Maps a word, with a ``SPACE`` for each space before it, to its number of pieces.
 
     A run of characters outside the vocabulary is one piece.
     """
@@ -56,6 +57,8 @@ class PieceCounter(dict):
         for piece, score in vocabulary:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        #: Whether no piece, and no run of unknown characters, can reach from one word into the next.
+        self.words_apart = SPACE in self.automaton and not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece, _ in vocabulary)
 
     def __missing__(self, word: str) -> int:
         count = self._count(word)
@@ -101,7 +104,10 @@ class PieceCounter(dict):
         """Pieces of a whole text; none for a null or empty one."""
         if not text:
             return 0
-        words = (SPACE + text.removeprefix(" ").replace(" ", " " + SPACE)).split(" ")
+        if not self.words_apart:
+            return self._count(SPACE + text.replace(" ", SPACE))
+        # Cut before every space, then join again the spaces of a run.
+        words = (SPACE + text.replace(" ", " " + SPACE)).replace(SPACE + " ", SPACE).split(" ")
         return sum(map(self.__getitem__, words))
 
 

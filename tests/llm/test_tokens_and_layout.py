@@ -9,10 +9,10 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models
 
 from cabflow.llm import packing, sharding, token_files
-from cabflow.llm.token_counts import SPACE, PieceCounter, count_tokens
+from cabflow.llm.token_counts import SPACE, PieceCounter, count_tokens, ranked_vocabulary
 from cabflow.llm.word_tokens import tokenizer_path
 
 ODD = [None, "", " ", "\n\n", "Don't, WE'LL... ok.", "É. ß, ªº µ Ÿ", "İ ΑΣ \x1c x́", "<|endoftext|> a", "1,2. ,, x.,", "y" * 300]
@@ -76,13 +76,21 @@ def test_packing(docs, ids, length):
 
 def test_piece_counts_follow_the_tokenizer():
     draw = random.Random(1)
-    for _ in range(1500):
+    for i in range(3000):
         vocabulary = {"".join(draw.choices("ab▁c", k=draw.randint(1, 4))): -float(draw.randint(1, 4)) for _ in range(9)}
+        if i % 2:  # pieces of spaces, and none that goes on from one word to the next
+            vocabulary = {"".join(sorted(piece, key=SPACE.__ne__)): score for piece, score in vocabulary.items()}
+            vocabulary |= {SPACE * k: -float(draw.randint(1, 4)) for k in (1, 2, 4)}
         worst = min(vocabulary.values())
         exact = Tokenizer(models.Unigram([("<unk>", worst), *vocabulary.items()], 0, False))
-        exact.pre_tokenizer = pre_tokenizers.Metaspace(replacement=SPACE, prepend_scheme="always", split=True)
-        text = "".join(draw.choices("abc d", k=draw.randint(0, 14)))
-        assert PieceCounter(list(vocabulary.items())).count(text) == len(exact.encode(text, add_special_tokens=False).ids)
+        text = "".join(draw.choices("abc  d", k=draw.randint(0, 14)))
+        spaced = SPACE + text.replace(" ", SPACE) if text else ""
+        assert PieceCounter(list(vocabulary.items())).count(text) == len(exact.encode(spaced, add_special_tokens=False).ids)
+
+
+def test_spaces_in_a_row_are_pieces():
+    counter = PieceCounter(ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    assert [counter.count(text) for text in ("a b", "a    b", " foo", "foo ", " ")] == [2, 3, 2, 2, 1]
 
 
 def test_counts_of_odd_texts(docs):
