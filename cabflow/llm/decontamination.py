@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import _parse_datatype_string
 
-from cabflow.llm.text_arrays import Texts, map_text, texts_of, windows
+from cabflow.llm.text_arrays import Texts, map_text, plain, texts_of, windows
 
 #: Word edits allowed, as a share of an item's words, rounded down.
 ERROR_SHARE = 0.2
@@ -31,16 +31,6 @@ FEWEST_WORDS = 8
 #: Items searched in one pass; they are sent to every executor.
 ITEMS_PER_PASS = 20_000
 
-_PLAIN = np.full(256, 0x20, np.uint8)
-_PLAIN[48:58] = np.arange(48, 58)
-_PLAIN[97:123] = np.arange(97, 123)
-_PLAIN[65:91] = np.arange(97, 123)
-_PLAIN[128:] = np.arange(128, 256)
-
-
-def _plain(texts: Texts) -> Texts:
-    return Texts(_PLAIN[texts.data], texts.starts)
-
 
 def edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """Fewest edits between ``item`` and any run of ``words``, and where the first such run ends."""
@@ -70,7 +60,7 @@ class Items:
     """Word hashes of some test items, and the pieces that lead to them, by piece length."""
 
     def __init__(self, ids: list, texts: list[str], error_share: float):
-        column = _plain(texts_of(pa.array(texts, pa.string())))
+        column = plain(texts_of(pa.array(texts, pa.string())))
         hashes = column.word_hashes()
         cuts = np.concatenate(([0], np.cumsum(column.words_per_row)))
         self.ids, self.words, self.budgets = [], [], []
@@ -96,7 +86,7 @@ class Items:
 
     def find(self, texts: Texts) -> Iterator[tuple[int, int, int, int]]:
         """(row, item number, edits, word of the row at which the passage ends) for each item in a row."""
-        texts = _plain(texts)
+        texts = plain(texts)
         hashes, rows = texts.word_hashes(), texts.word_rows
         cuts = np.concatenate(([0], np.cumsum(texts.words_per_row)))
         places = []

@@ -14,6 +14,7 @@ from cabflow.config import fresh_work_path
 from cabflow.llm import (
     decontamination,
     language_id,
+    lexical_search,
     ngram_join,
     packing,
     quality_ranking,
@@ -46,6 +47,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), most=10)
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = _table(spark, folder, "documents")

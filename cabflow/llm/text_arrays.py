@@ -27,6 +27,11 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_PLAIN = np.full(256, 0x20, np.uint8)
+_PLAIN[48:58] = np.arange(48, 58)
+_PLAIN[97:123] = np.arange(97, 123)
+_PLAIN[65:91] = np.arange(97, 123)
+_PLAIN[128:] = np.arange(128, 256)
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -108,6 +113,24 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data, offsets - offsets[0])
 
 
+def plain(texts: Texts) -> Texts:
+    """The texts in lower case, with a space for every ASCII character but letters and digits."""
+    return Texts(_PLAIN[texts.data], texts.starts)
+
+
+def strings(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """Strings that lie in ``data`` one after the other, given where each begins and the last one ends."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
+
+
+def span_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """data[start:end] of each span as a string."""
+    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+    places = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
+    return strings(offsets, data[places])
+
+
 def windows(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``width`` words within a row, and the index of its first word."""
     if len(hashes) < width:
