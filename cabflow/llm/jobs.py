@@ -14,6 +14,7 @@ from cabflow.config import fresh_work_path
 from cabflow.llm import (
     decontamination,
     language_id,
+    language_model,
     lexical_search,
     ngram_join,
     packing,
@@ -85,6 +86,16 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary, keep=["doc_id"])
 
 
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model learned from six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    model = language_model.learn(docs.where(~held_out))
+    found = language_model.score(docs, model, keep=["doc_id"])
+    count = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", count, "base_score", "score")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels of two thirds of them."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")

@@ -8,7 +8,6 @@ then calibrated by a temperature, and a limit is set below which a prediction is
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,6 @@ PRECISION = 0.99
 
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = np.zeros(256, np.uint32)
 _LETTERS[97:123] = np.arange(97, 123)
 _LETTERS[65:91] = np.arange(97, 123)
@@ -170,7 +168,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: li
         best, chance = model.predict(texts)
         plain = texts.row_sums((_LETTERS[texts.data] != 0) & (texts.data < 128)) > 0
         for i in np.flatnonzero(~plain):
-            if not _LETTER.search(column[int(i)].as_py() or ""):
+            if not any(map(str.isalpha, column[int(i)].as_py() or "")):
                 best[i], chance[i] = len(names) - 1, 0.0
         return [pa.array(names[best], pa.string()), pa.array(chance, pa.float64()), pa.array((chance >= model.limit) & (chance > 0))]
 

@@ -31,7 +31,7 @@ RATIO = 2
 TILE_WORDS = 4096
 TILE_BYTES = 32 << 20
 #: Rows of a matrix product.
-STRIPE = 1024
+STRIPE = 256
 
 _LETTER = np.full(256, 0x20, np.uint8)
 _LETTER[97:123] = np.arange(97, 123)

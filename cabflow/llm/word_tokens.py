@@ -51,7 +51,7 @@ class WordEncoder(dict):
         ids = self.older.get(part)
         if ids is None:
             word = part.rstrip(punctuation)
-            if word != part and word[-1:].isalpha():
+            if word != part and word[-1:].lower()[-1:].isalpha():
                 ids = self[word] + self[part[len(word) :]]
             else:
                 found = self._encode(part)

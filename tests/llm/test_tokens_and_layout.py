@@ -15,7 +15,7 @@ from cabflow.llm import packing, sharding, token_files
 from cabflow.llm.token_counts import SPACE, PieceCounter, count_tokens, ranked_vocabulary
 from cabflow.llm.word_tokens import tokenizer_path
 
-ODD = [None, "", " ", "\n\n", "Don't, WE'LL... ok.", "É. ß, ªº µ Ÿ", "İ ΑΣ \x1c x́", "<|endoftext|> a", "1,2. ,, x.,", "y" * 300]
+ODD = [None, "", " ", "\n\n", "Don't, WE'LL... ok.", "É. ß, ªº µ Ÿ", "İ ΑΣ \x1c x́", "ANKARA ÜNİVERSİTESİ, 1946 İ.", "<|endoftext|> a", "1,2. ,, x.,", "y" * 300]
 
 
 @pytest.fixture(scope="module")
