@@ -94,7 +94,7 @@ def tagged_taxi_trips(spark: SparkSession, folder: str) -> DataFrame:
 def zone_dimension_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The zone dimension from the lookup's CSV file, held as numbered lines."""
     lines = spark.read.parquet(f"{folder}/taxi_zones_csv.parquet")
-    zones = seed_from_lines(lines, {"locationid": "bigint"})
+    zones = seed_from_lines(lines, {"locationid": "bigint"}, required=("locationid",))
     return _store(spark, "zone_dimension_from_csv", core.build_zone_dimension(zones))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,20 +68,27 @@ def load_zone_lookup(spark: SparkSession, source: str, fmt: str = "parquet") ->
     return scan_declared(spark, source, ZONES_RAW, fmt)
 
 
-def seed_from_lines(lines: DataFrame, column_types: dict[str, str] | None = None) -> DataFrame:
+def seed_from_lines(lines: DataFrame, column_types: dict[str, str] | None = None, required: tuple[str, ...] = ()) -> DataFrame:
     """A headed, quoted CSV lookup delivered as rows of ``line_no`` and ``line``; see ``load_seed``.
 
     Line 1 names the columns. A record that has other than that many fields, or a value that does
-    not convert to its declared type, fails the job.
+    not convert to its declared type, fails the job, and so does an empty field of a column in
+    ``required``. Only an empty field without quotes is NULL.
     """
     column_types = column_types or {}
     header = lines.orderBy("line_no").select("line").first()[0]
     names = next(csv.reader([header]))
     text = ", ".join(f"`{name}` string" for name in names)
-    options = {"mode": "FAILFAST", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+    options = {"mode": "FAILFAST", "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": ""}
     first = lines.agg(F.min("line_no")).first()[0]
     fields = lines.where(F.col("line_no") > first).select(F.from_csv("line", text, options).alias("r"))
-    return fields.select(*[F.col(f"r.`{n}`").cast(column_types.get(n, "string")).alias(n) for n in names])
+
+    def value(name: str) -> Column:
+        kind = column_types.get(name, "string")
+        found = F.col(f"r.`{name}`").cast(kind)
+        return F.coalesce(found, F.raise_error(F.lit(f"{name} is missing")).cast(kind)) if name in required else found
+
+    return fields.select(*[value(n).alias(n) for n in names])
 
 
 def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | None = None) -> DataFrame:

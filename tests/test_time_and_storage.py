@@ -58,3 +58,12 @@ def test_rows_stay_in_place_when_the_summary_is_small(spark):
     rows = spark.range(1000).select((F.col("id") % 2).alias("k"), F.col("id").alias("v"))
     plan = percentiles_over(rows, ["k"], "v", {"p": 0.5}, broadcast_limit=10)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_quoted_empty_text_stays_text_and_a_missing_id_fails(spark):
+    lines = [(1, '"id","name"'), (2, '1,""'), (3, "2,"), (4, '3,"a ""b"", c"')]
+    seed = seed_from_lines(spark.createDataFrame(lines, "line_no long, line string"), {"id": "bigint"}, required=("id",))
+    assert {tuple(r) for r in seed.collect()} == {(1, ""), (2, None), (3, 'a "b", c')}
+    bad = seed_from_lines(spark.createDataFrame([*lines, (5, ',"x"')], "line_no long, line string"), {"id": "bigint"}, required=("id",))
+    with pytest.raises(Exception, match="id is missing"):
+        bad.collect()
