@@ -389,12 +389,17 @@ def null_vendor_rows(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
     return one(green_raw, GREEN_LABEL).unionByName(one(yellow_raw, YELLOW_LABEL))
 
 
+#: Start and excluded end of the pickups that the feeds are expected to hold.
+TAXI_PERIOD = ("2019-01-01 00:00:00", "2021-01-01 00:00:00")
+FHV_PERIOD = ("2019-01-01 00:00:00", "2020-01-01 00:00:00")
+
+
 def out_of_range_pickups(
     green_raw: DataFrame,
     yellow_raw: DataFrame,
     fhv_raw: DataFrame,
-    taxi_period: tuple[str, str] = ("2019-01-01 00:00:00", "2021-01-01 00:00:00"),
-    fhv_period: tuple[str, str] = ("2019-01-01 00:00:00", "2020-01-01 00:00:00"),
+    taxi_period: tuple[str, str] = TAXI_PERIOD,
+    fhv_period: tuple[str, str] = FHV_PERIOD,
 ) -> DataFrame:
     """Raw rows whose pickup is NULL or outside ``[start, end)`` of the service's period, by year."""
 
@@ -440,7 +445,7 @@ def dedup_loss_report(typed_raw: DataFrame, raw_columns: Sequence[str], label: s
 
 
 def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULL count and exact distinct non-NULL count of every column of every table.
+    """Rows, NULL count and exact distinct non-NULL count of every column of every table; zeros for a table without rows.
 
     Each table is unpivoted to (column, value-as-text) and aggregated twice: first per
     distinct (column, value) with a map-side combine, then per column. Floating zeros are
@@ -456,6 +461,8 @@ def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
             values.append(F.struct(F.lit(f.name).alias("column_name"), c.cast("string").alias("value")))
         long = df.select(F.explode(F.array(*values)).alias("_cv")).select("_cv.column_name", "_cv.value")
         per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+        names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in df.columns])), F.lit(None).cast("string"), F.lit(0))
+        per_value = per_value.unionAll(names)
         per_column = per_value.groupBy("column_name").agg(
             F.sum("_n").cast("bigint").alias("rows"),
             F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("null_values"),

@@ -9,6 +9,8 @@ DataFrame; nothing is collected to the driver.
 * The model jobs (zone dimension, both fact tables, the three marts) write their result
   as a table named after the job under the session's ``spark.checkpoint.dir`` and return the
   stored table. A complete new version replaces the last one; a failed run changes nothing.
+* Taxi reports read staged trips that are stored once, under the same folder, for each state of the raw
+  feeds' files. The first report after a delivery stages and stores them; the others reuse them.
 * The incremental jobs and the full build take the folder that holds their tables. Given the
   same folder again they resume, or replace what is there. Without one, each call starts anew in a
   folder of its own under ``spark.checkpoint.dir``.
@@ -19,23 +21,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.config import fresh_work_path, work_path
-from cabflow.plans import build, checks, core, incremental, marts, previews, reports, staging, travel_time_model
+from cabflow.operators.quality import raise_on_error
+from cabflow.plans import build, checks, core, fleet, incremental, marts, previews, reports, revenue, staging, stored_trips, travel_time_model
+from cabflow.schemas import TAGGED_TAXI_COLUMNS
 from cabflow.sources import batches
 from cabflow.sources import TripFeeds, materialize_view
 from cabflow.sources.feeds import seed_from_lines
-from cabflow.sources.sinks import publish_table
+from cabflow.sources.sinks import current_table, last_version, publish_table
 
 
 def _feeds(spark: SparkSession, folder: str) -> TripFeeds:
     return TripFeeds(spark, folder)
 
 
+def _staged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Green and yellow trips staged from the raw feeds."""
+    feeds = _feeds(spark, folder)
+    return staging.stage_green_trips(feeds.green()), staging.stage_yellow_trips(feeds.yellow())
+
+
+def _stored_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored taxi trips that all reports read; staged when the feeds' files have changed since."""
+    feeds = _feeds(spark, folder)
+    version = stored_trips.source_version(feeds.green(), feeds.yellow())
+    target = work_path(spark, "staged_trips", version)
+    if last_version(spark, target) is None:
+        return stored_trips.store_staged_trips(core.tagged_taxi_trips(*_staged(spark, folder)), target)
+    return current_table(spark, target)
+
+
 def _green(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_green_trips(_feeds(spark, folder).green())
+    return stored_trips.staged_service(_stored_trips(spark, folder), core.GREEN_LABEL)
 
 
 def _yellow(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_yellow_trips(_feeds(spark, folder).yellow())
+    return stored_trips.staged_service(_stored_trips(spark, folder), core.YELLOW_LABEL)
 
 
 def _fhv(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +67,7 @@ def _zone_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tagged(spark: SparkSession, folder: str) -> DataFrame:
-    return core.tagged_taxi_trips(_green(spark, folder), _yellow(spark, folder))
+    return _stored_trips(spark, folder).select(*TAGGED_TAXI_COLUMNS)
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,11 +92,11 @@ def _store(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def stage_green_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize_view(_green(spark, folder), "stage_green_trips")
+    return materialize_view(_staged(spark, folder)[0], "stage_green_trips")
 
 
 def stage_yellow_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize_view(_yellow(spark, folder), "stage_yellow_trips")
+    return materialize_view(_staged(spark, folder)[1], "stage_yellow_trips")
 
 
 def stage_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +108,20 @@ def build_zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tagged_taxi_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return _tagged(spark, folder)
+    return core.tagged_taxi_trips(*_staged(spark, folder))
+
+
+def staged_trips_partitioned_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stage both taxi feeds and store them by service and pickup month as table ``target``, replacing it in full."""
+    target = target or model_table(spark, "staged_trips_partitioned_write")
+    return stored_trips.store_staged_trips(core.tagged_taxi_trips(*_staged(spark, folder)), target)
+
+
+def refresh_taxi_reports_from_staging(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stage and store the taxi trips, then build the fact table and both taxi reports from them under ``target``."""
+    target = target or fresh_work_path(spark, "refresh_taxi_reports_from_staging")
+    stored = staged_trips_partitioned_write(spark, folder, f"{target}/staged_trips")
+    return stored_trips.refresh_taxi_reports(stored, _zone_dim(spark, folder), target)
 
 
 def zone_dimension_from_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,8 +189,13 @@ def busiest_fhv_routes_top10(spark: SparkSession, folder: str) -> DataFrame:
 # --- data checks -----------------------------------------------------------------------------
 
 
-def taxi_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.taxi_quality_report(_green(spark, folder), _yellow(spark, folder), _feeds(spark, folder).zones())
+def taxi_quality_report(spark: SparkSession, folder: str, fail_on_error: bool = False) -> DataFrame:
+    """The ten data checks. With ``fail_on_error`` a check with status ``error`` raises ``QualityCheckError``."""
+    report = checks.taxi_quality_report(_green(spark, folder), _yellow(spark, folder), _feeds(spark, folder).zones())
+    if fail_on_error:
+        report = _store(spark, "taxi_quality_report", report)
+        raise_on_error(report.collect())
+    return report
 
 
 def check_zone_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,6 +350,36 @@ def weekday_hour_travel_time_p90(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekday_hour_travel_time_p90(_fhv_zone_trips(spark, folder))
 
 
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_change_drivers(_tagged(spark, folder))
+
+
+def revenue_report_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_with_subtotals(_fact(spark, folder))
+
+
+def fhv_peak_concurrent_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.peak_concurrent_trips(_fhv(spark, folder))
+
+
+def time_since_last_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.time_since_last_dropoff(_fhv(spark, folder), _zone_dim(spark, folder))
+
+
+def feed_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of more than six hours without a pickup in a raw feed, a sign of missing deliveries."""
+    feeds = _feeds(spark, folder)
+    pickups = fleet.raw_pickups(
+        {
+            core.GREEN_LABEL: (feeds.green(), "lpep_pickup_datetime"),
+            core.YELLOW_LABEL: (feeds.yellow(), "tpep_pickup_datetime"),
+            core.FHV_LABEL: (feeds.fhv(), "pickup_datetime"),
+        }
+    )
+    periods = {core.GREEN_LABEL: reports.TAXI_PERIOD, core.YELLOW_LABEL: reports.TAXI_PERIOD, core.FHV_LABEL: reports.FHV_PERIOD}
+    return fleet.pickup_gaps(pickups, periods)
+
+
 # --- approximate, sampled and learned ----------------------------------------------------------
 
 
