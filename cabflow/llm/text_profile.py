@@ -40,7 +40,7 @@ def _hash_of(word: str) -> int:
 _COMMON = np.sort(np.array([_hash_of(w) for w in COMMON_WORDS], np.uint64))
 
 
-def _keyed(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def keyed(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Hashes that are equal only within a row."""
     return mix(hashes + mix(rows.astype(np.uint64) + np.uint64(1)))
 
@@ -74,7 +74,7 @@ def _repeated_lines(texts: Texts) -> np.ndarray:
     has_word = np.searchsorted(first_words, ends) > np.searchsorted(first_words, starts)
     starts, ends = starts[has_word], ends[has_word]
     rows = np.searchsorted(texts.starts, starts, "right") - 1
-    distinct = np.unique(_keyed(span_hashes(texts.data, starts, ends), rows), return_index=True)[1]
+    distinct = np.unique(keyed(span_hashes(texts.data, starts, ends), rows), return_index=True)[1]
     return np.bincount(rows, minlength=texts.rows) - np.bincount(rows[distinct], minlength=texts.rows)
 
 
@@ -83,15 +83,18 @@ def _repeated_words(texts: Texts, width: int) -> np.ndarray:
     rows = texts.word_rows
     keys, first = windows(texts.word_hashes(), rows, width)
     cover = np.zeros(len(rows) + width + 1, np.int64)
-    again = first[_occurrences(_keyed(keys, rows[first])) > 1]
+    again = first[_occurrences(keyed(keys, rows[first])) > 1]
     np.add.at(cover, again, 1)
     np.add.at(cover, again + width, -1)
     inside = np.cumsum(cover)[: len(rows)] > 0
     return np.bincount(rows[inside], minlength=texts.rows)
 
 
-def profile(column, repeat_width: int = 5) -> Profile:
-    """Profile of each text of an Arrow column; a null text is like an empty one."""
+def profile(column, repeat_width: int = 5, common: np.ndarray = _COMMON) -> Profile:
+    """Profile of each text of an Arrow column; a null text is like an empty one.
+
+    ``common`` holds the hashes of the words to count one by one, in ascending order.
+    """
     texts = texts_of(column)
     rows, data = texts.rows, texts.data
     space = _SPACE[data]
@@ -102,9 +105,9 @@ def profile(column, repeat_width: int = 5) -> Profile:
     classes = np.bincount((byte_rows * kinds + _CLASS[data])[characters], minlength=rows * kinds).reshape(rows, kinds)
     classes[:, 4] -= 1  # the line end after each text
     hashes = texts.word_hashes(lower=True)
-    at = np.minimum(np.searchsorted(_COMMON, hashes), len(_COMMON) - 1)
-    at = np.where(_COMMON[at] == hashes, at, len(_COMMON))
-    width = len(_COMMON) + 1
+    at = np.searchsorted(common, hashes)
+    at = np.where(np.append(common, np.uint64(0))[at] == hashes, at, len(common))
+    width = len(common) + 1
     return Profile(
         words=texts.words_per_row,
         word_chars=texts.row_sums(characters & ~space),
