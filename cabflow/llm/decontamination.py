@@ -26,8 +26,10 @@ from cabflow.llm.text_arrays import Texts, map_text, plain, texts_of, windows
 
 #: Word edits allowed, as a share of an item's words, rounded down.
 ERROR_SHARE = 0.2
+#: Items with fewer words are only found unchanged.
+EDITED_WORDS = 8
 #: Items with fewer words occur by chance and are not searched.
-FEWEST_WORDS = 8
+FEWEST_WORDS = 3
 #: Items searched in one pass; they are sent to every executor.
 ITEMS_PER_PASS = 20_000
 
@@ -69,7 +71,7 @@ class Items:
             words = hashes[cuts[row] : cuts[row + 1]]
             if len(words) < FEWEST_WORDS:
                 continue
-            budget = int(error_share * len(words))
+            budget = int(error_share * len(words)) if len(words) >= EDITED_WORDS else 0
             width = len(words) // (budget + 1)
             for piece in range(budget + 1):
                 start = piece * width
@@ -145,7 +147,8 @@ def find_passages(
 
     Columns: doc_id, item_id, item_words, edits and end_word (words of the document up to the
     passage's end). Null texts hold nothing and items without an id or text, or with fewer than
-    ``FEWEST_WORDS`` words, are not searched. Repeated rows are reported as often as they occur.
+    ``FEWEST_WORDS`` words, are not searched; those with fewer than ``EDITED_WORDS`` are only found unchanged. Of
+    places with equally few edits the first counts. Repeated rows are reported as often as they occur.
     """
     kind = items.schema[item_id].dataType.simpleString()
     texts = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"))
