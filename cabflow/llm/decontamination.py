@@ -5,7 +5,8 @@ one of them unchanged, so exact hits of pieces lead to every place worth checkin
 smallest number of edits is computed with Myers' bit-parallel method, in which one machine
 operation on a long integer advances the comparison with all words of the item at once.
 
-Words are compared in lower case (ASCII) and without ASCII punctuation. Test sets of any size are
+Words are compared in lower case (ASCII) and without punctuation. In scripts written without spaces
+(Chinese, Japanese, Thai, Lao, Burmese, Khmer) every character counts as a word. Test sets of any size are
 searched in blocks of bounded size, each in its own pass over the documents.
 """
 
@@ -34,6 +35,36 @@ FEWEST_WORDS = 3
 ITEMS_PER_PASS = 20_000
 
 
+def _characters_apart(texts: Texts) -> Texts:
+    """The texts with spaces around each character of a script that is written without them.
+
+    East Asian punctuation becomes spaces. All these characters take three bytes in UTF-8.
+    """
+    data = texts.data
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[lead < len(data) - 2]
+    if not len(lead):
+        return texts
+    code = (data[lead] & 0x0F).astype(np.int64) << 12 | (data[lead + 1] & 0x3F).astype(np.int64) << 6 | data[lead + 2] & 0x3F
+    code[data[lead] >= 0xF0] = 0
+
+    def within(*ranges: tuple[int, int]) -> np.ndarray:
+        return np.any([(code >= low) & (code <= high) for low, high in ranges], axis=0)
+
+    marks = lead[within((0x3000, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20))]
+    alone = lead[within((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF))]
+    if not len(marks) + len(alone):
+        return texts
+    data = data.copy()
+    data[marks[:, None] + np.arange(3)] = 0x20
+    gaps = np.union1d(alone, alone + 3)
+    return Texts(np.insert(data, gaps, 0x20), texts.starts + np.searchsorted(gaps, texts.starts))
+
+
+def _comparable(column: pa.Array) -> Texts:
+    return plain(_characters_apart(texts_of(column)))
+
+
 def edits(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """Fewest edits between ``item`` and any run of ``words``, and where the first such run ends."""
     size = len(item)
@@ -62,7 +93,7 @@ class Items:
     """Word hashes of some test items, and the pieces that lead to them, by piece length."""
 
     def __init__(self, ids: list, texts: list[str], error_share: float):
-        column = plain(texts_of(pa.array(texts, pa.string())))
+        column = _comparable(pa.array(texts, pa.string()))
         hashes = column.word_hashes()
         cuts = np.concatenate(([0], np.cumsum(column.words_per_row)))
         self.ids, self.words, self.budgets = [], [], []
@@ -88,7 +119,6 @@ class Items:
 
     def find(self, texts: Texts) -> Iterator[tuple[int, int, int, int]]:
         """(row, item number, edits, word of the row at which the passage ends) for each item in a row."""
-        texts = plain(texts)
         hashes, rows = texts.word_hashes(), texts.word_rows
         cuts = np.concatenate(([0], np.cumsum(texts.words_per_row)))
         places = []
@@ -127,7 +157,7 @@ def _matched(docs: DataFrame, items: Items, kind: str, text: str, keep: list[str
 
     def measure(column: pa.Array) -> list[pa.Array]:
         found: list[list] = [[] for _ in range(len(column))]
-        for row, item, count, end in items.find(texts_of(column)):
+        for row, item, count, end in items.find(_comparable(column)):
             found[row].append({"item": items.ids[item], "words": len(items.words[item]), "edits": count, "end_word": end})
         return [pa.array(found, passage_type)]
 

@@ -23,25 +23,28 @@ from cabflow.llm.text_arrays import map_text
 SPACE = "▁"
 #: A character outside the vocabulary scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_WORDS = 500_000
+#: Words kept at hand; as many older ones are kept beside them until the next change.
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 40
 
 _counters: dict[str, PieceCounter] = {}
 
 
-def ranked_vocabulary(path: str) -> list[tuple[str, float]]:
-    """Pieces of a SentencePiece file with log-probabilities by Zipf's law from their ranks.
+def unigram_vocabulary(path: str) -> list[tuple[str, float]]:
+    """Pieces of a SentencePiece file with their log-probabilities.
 
-    This turns a file of ranked merges into a unigram vocabulary. Control pieces and pieces for
+    A unigram file holds these itself. A file of ranked merges has whole numbers for scores, the
+    ranks; it is turned into a unigram vocabulary by Zipf's law. Control pieces and pieces for
     single bytes are left out.
     """
     model = SentencePieceProcessor(model_file=path)
-    pieces = [
-        model.id_to_piece(i)
-        for i in range(model.get_piece_size())
-        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
+    numbers = [
+        i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
     ]
-    return [(piece, -math.log(rank + 2)) for rank, piece in enumerate(pieces)]
+    scores = [model.get_score(i) for i in numbers]
+    if all(score.is_integer() for score in scores):
+        scores = [-math.log(rank + 2) for rank in range(len(numbers))]
+    return [(model.id_to_piece(i), score) for i, score in zip(numbers, scores)]
 
 
 class PieceCounter(dict):
@@ -52,6 +55,7 @@ class PieceCounter(dict):
 
     def __init__(self, vocabulary: list[tuple[str, float]]):
         super().__init__()
+        self.older: dict[str, int] = {}
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary:
@@ -61,9 +65,12 @@ class PieceCounter(dict):
         self.words_apart = SPACE in self.automaton and not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece, _ in vocabulary)
 
     def __missing__(self, word: str) -> int:
-        count = self._count(word)
+        count = self.older.get(word)
+        if count is None:
+            count = self._count(word)
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = count
         return count
@@ -113,7 +120,7 @@ class PieceCounter(dict):
 
 def _counter(path: str) -> PieceCounter:
     if path not in _counters:
-        _counters[path] = PieceCounter(ranked_vocabulary(path))
+        _counters[path] = PieceCounter(unigram_vocabulary(path))
     return _counters[path]
 
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 import random
+import struct
 import uuid
 import zlib
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from cabflow.llm import packing, sharding, token_files
-from cabflow.llm.token_counts import SPACE, PieceCounter, count_tokens, ranked_vocabulary
+from cabflow.llm import packing, sharding, token_counts, token_files
+from cabflow.llm.token_counts import SPACE, PieceCounter, count_tokens, unigram_vocabulary
 from cabflow.llm.word_tokens import tokenizer_path
 
 ODD = [None, "", " ", "\n\n", "Don't, WE'LL... ok.", "É. ß, ªº µ Ÿ", "İ ΑΣ \x1c x́", "ANKARA ÜNİVERSİTESİ, 1946 İ.", "<|endoftext|> a", "1,2. ,, x.,", "y" * 300]
@@ -89,10 +91,43 @@ def test_piece_counts_follow_the_tokenizer():
 
 
 def test_spaces_in_a_row_are_pieces():
-    counter = PieceCounter(ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    counter = PieceCounter(unigram_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
     assert [counter.count(text) for text in ("a b", "a    b", " foo", "foo ", " ")] == [2, 3, 2, 2, 1]
 
 
+def unigram_file(pieces: list[tuple[str, float]]) -> bytes:
+    """A SentencePiece unigram model with these pieces, as the file format's fields one by one."""
+
+    def field(number: int, value: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(value)]) + value
+
+    rows = [("<unk>", 0.0, b"\x18\x02"), *((piece, score, b"") for piece, score in pieces)]
+    found = b"".join(field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) + kind) for piece, score, kind in rows)
+    return found + field(2, b"\x18\x01") + field(3, field(1, b"identity") + b"\x18\x01\x20\x00\x28\x01")
+
+
+def test_counts_equal_those_of_a_unigram_file(spark, tmp_path):
+    pieces = [(SPACE, -2.5), ("a", -3.25), ("b", -3.5), ("c", -4.0), ("ab", -4.75), (SPACE + "a", -3.75), ("bca", -6.0), ("cab", -5.5), (SPACE + "ab", -7.25)]
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_file(pieces))
+    assert unigram_vocabulary(str(path)) == pieces
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abc d", k=draw.randint(0, 20))) for _ in range(400)]
+    exact = SentencePieceProcessor(model_file=str(path))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = count_tokens(docs, str(path)).collect()
+    assert [r.n_tokens for r in sorted(counted)] == [len(exact.encode(text)) for text in texts]
+    assert count_tokens(docs.limit(0), str(path)).count() == 0
+
+
+def test_counts_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(token_counts, "REMEMBERED_WORDS", 3)
+    counter = PieceCounter([(SPACE, -1.0), ("a", -2.0), ("b", -2.0), ("ab", -2.5)])
+    texts = ["a b ab", "ba bb aab abb", "a b ab", "abab a", "ba"]
+    assert [counter.count(t) for t in texts * 2] == [PieceCounter([(SPACE, -1.0), ("a", -2.0), ("b", -2.0), ("ab", -2.5)]).count(t) for t in texts * 2]
+    assert len(counter) <= 3 and len(counter.older) <= 3
+
+
 def test_counts_of_odd_texts(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     counts = {r.doc_id: r.n_tokens for r in count_tokens(docs, path).collect()}
