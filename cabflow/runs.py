@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.config import fresh_work_path, work_path
 from cabflow.operators.quality import raise_on_error
-from cabflow.plans import build, checks, core, fleet, incremental, marts, previews, reports, revenue, staging, stored_trips, travel_time_model
+from cabflow.plans import build, checks, core, expected, fleet, incremental, marts, previews, reports, revenue, staging, stored_trips, travel_time_model, zone_network
 from cabflow.schemas import TAGGED_TAXI_COLUMNS
 from cabflow.sources import batches
 from cabflow.sources import TripFeeds, materialize_view
@@ -124,11 +124,14 @@ def refresh_taxi_reports_from_staging(spark: SparkSession, folder: str, target:
     return stored_trips.refresh_taxi_reports(stored, _zone_dim(spark, folder), target)
 
 
+def _zone_dim_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    lines = spark.read.parquet(f"{folder}/taxi_zones_csv.parquet")
+    return core.build_zone_dimension(seed_from_lines(lines, {"locationid": "bigint"}, required=("locationid",)))
+
+
 def zone_dimension_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The zone dimension from the lookup's CSV file, held as numbered lines."""
-    lines = spark.read.parquet(f"{folder}/taxi_zones_csv.parquet")
-    zones = seed_from_lines(lines, {"locationid": "bigint"}, required=("locationid",))
-    return _store(spark, "zone_dimension_from_csv", core.build_zone_dimension(zones))
+    return _store(spark, "zone_dimension_from_csv", _zone_dim_from_csv(spark, folder))
 
 
 def build_fact_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,6 +369,16 @@ def time_since_last_dropoff(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.time_since_last_dropoff(_fhv(spark, folder), _zone_dim(spark, folder))
 
 
+def zone_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How central each known zone is in the network of for-hire trips."""
+    return zone_network.zone_importance(_fhv_zone_trips(spark, folder), _zone_dim(spark, folder))
+
+
+def fact_changes_after_zone_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows that change when the lookup's CSV file replaces the stored zone lookup."""
+    return zone_network.fact_changes(_tagged(spark, folder), _zone_dim(spark, folder), _zone_dim_from_csv(spark, folder))
+
+
 def feed_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of more than six hours without a pickup in a raw feed, a sign of missing deliveries."""
     feeds = _feeds(spark, folder)
@@ -412,6 +425,16 @@ def fhv_travel_time_model(spark: SparkSession, folder: str) -> DataFrame:
     return travel_time_model.fit_and_score(features, "2019-01-01", "2019-12-01", "2020-01-01")
 
 
+def fhv_zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily for-hire pickups per known zone in December 2019, beside a forecast from the weeks before."""
+    return expected.zone_demand_forecast(_fhv(spark, folder), _zone_dim(spark, folder))
+
+
+def taxi_fare_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The fares of 2020 beside what such trips cost in 2019."""
+    return expected.fare_audit(_tagged(spark, folder))
+
+
 # --- full build and incremental jobs -----------------------------------------------------------
 
 #: Number of arrival batches the incremental jobs cut each stored feed into.
