@@ -23,7 +23,8 @@ def zone_importance(fhv_zone_trips: DataFrame, zone_dim: DataFrame, follow: floa
     zone. Each step below doubles the length of the chains that are counted, so a few are enough. Past the
     first count of trips per route, the work depends on the number of zones alone.
     """
-    checkpoint_root(zone_dim.sparkSession)  # ``checkpoint`` needs the folder to be set
+    spark = zone_dim.sparkSession
+    checkpoint_root(spark)  # ``checkpoint`` needs the folder to be set
     zones = filter_known_zones(zone_dim).select("locationid", "borough", "zone")
     routes = fhv_zone_trips.groupBy(F.col("pickup_location_id").alias("a"), F.col("dropoff_location_id").alias("b")).agg(F.count("*").alias("trips"))
     departing = F.sum("trips").over(Window.partitionBy("a"))
@@ -35,7 +36,9 @@ def zone_importance(fhv_zone_trips: DataFrame, zone_dim: DataFrame, follow: floa
         visits = visits.unionAll(arriving).groupBy("a").agg(F.sum("visits").alias("visits")).checkpoint()
         if step < doublings - 1:
             onward = chains.select(F.col("a").alias("via"), F.col("b").alias("end"), F.col("chance").alias("next"))
-            longer = chains.join(onward, F.col("b") == F.col("via")).groupBy("a", F.col("end").alias("b"))
+            # The chains are few, but joining them is the work: left alone, Spark would give it to one task.
+            spread = chains.repartition(spark.sparkContext.defaultParallelism, "a")
+            longer = spread.join(bounded_broadcast(onward), F.col("b") == F.col("via")).groupBy("a", F.col("end").alias("b"))
             chains = longer.agg(F.sum(F.col("chance") * F.col("next")).alias("chance")).checkpoint()
     share = F.col("visits") / F.sum("visits").over(Window.partitionBy())
     return zones.join(visits.select(F.col("a").alias("locationid"), share.alias("importance")), "locationid")
