@@ -50,7 +50,7 @@ def publish_table(df: DataFrame, target: str, partition_by: Sequence[str] = ())
     """
     spark = df.sparkSession
     path = f"{target}/versions/{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).option("compression", "zstd").parquet(path)
     last = last_version(spark, target)
     # A clock that was set back must not make the earlier version the current one again.
     at = max(time.time_ns(), last.at + 1 if last else 0)

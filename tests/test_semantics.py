@@ -186,3 +186,20 @@ def test_exact_percentile_weighted_equals_unweighted(spark):
     counts = values.groupBy("g", "v").agg(F.count(F.lit(1)).alias("w"))
     weighted = exact_percentiles(counts, ["g"], "v", {"p": "0.9"}, rows_name="n", weight="w").collect()
     assert plain == weighted and plain[0].p == Decimal("7.900000000")
+
+
+def test_trip_ids_follow_the_text_of_the_surviving_row(spark):
+    # Made-up keys: padded, in another notation, and missing.
+    keys = [(" 1", "2020-04-01 08:00:00"), ("1", "2020-04-01 8:00:01"), ("2", "2020-04-01 08:00:02.5"), ("2", None), ("2", None)]
+    rows = [yellow_row(VendorID=vendor, tpep_pickup_datetime=pickup) for vendor, pickup in keys]
+    found = sorted(r.tripid for r in staging.stage_yellow_trips(yellow_df(spark, rows)).collect())
+    assert found == sorted(hashlib.md5(f"{vendor}-{pickup or '<null>'}".encode()).hexdigest() for vendor, pickup in set(keys))
+
+
+def test_trips_with_a_pickup_are_not_sorted_before_the_shuffle(spark, tmp_path):
+    # A scan task holds far more rows than fit in memory at once.
+    yellow_df(spark, [yellow_row()]).write.parquet(str(tmp_path / "yellow"))
+    raw = spark.read.schema(YELLOW_RAW).parquet(str(tmp_path / "yellow"))
+    plan = staging.stage_yellow_trips(raw)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.index("Exchange") :].split("Scan parquet")[0]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
