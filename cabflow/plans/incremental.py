@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.config import checkpoint_root
+from cabflow.config import fresh_work_path
 from cabflow.functions import pickup_month, pickup_year
 from cabflow.operators.relational import dedup_by_key, tag_service
 from cabflow.plans import core, marts, staging
@@ -49,14 +49,13 @@ def merge_staged_trips(spark: SparkSession, batches: Sequence[tuple[str, DataFra
     A batch with a value that does not convert fails and leaves the table unchanged. Returns the
     stored table with the tagged staged columns.
     """
-    checkpoint_root(spark)  # ``checkpoint`` needs the folder to be set
     table = _staged_table(spark, state_dir)
     done = table.done([batch_id for batch_id, *_ in batches])
     for batch_id, green_raw, yellow_raw in batches:
         if batch_id in done:
             continue
-        # Staged once, for the list of partitions and for the merge.
-        incoming = staged_batch(green_raw, yellow_raw).checkpoint()
+        # Staged once, for the list of partitions and for the merge; far smaller as a table than as a checkpoint.
+        incoming = publish_table(staged_batch(green_raw, yellow_raw), fresh_work_path(spark, "incoming_trips"))
         touched = incoming.select(*TAXI_PARTITIONS).distinct().collect()
         if not touched:
             table.add(batch_id, None)

@@ -13,6 +13,7 @@ from cabflow.sources import TripFeeds, batches
 from cabflow.sources.batches import StoredBatches
 from cabflow.sources.sinks import current_table
 from tests.helpers import df_bag
+from tests.test_semantics import green_df, green_row, yellow_df, yellow_row
 
 
 def _taxi_batches(spark, folder, n):
@@ -42,6 +43,15 @@ def test_merge_equals_one_shot_staging_and_is_idempotent(spark, sf_small, scratc
     assert df_bag(again) == expected
 
 
+def test_merge_keeps_no_uncompressed_copy_of_a_batch(spark, scratch_dir, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a checkpoint holds rows uncompressed, many times the size of a table")
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", refuse)
+    batch = ("00000", green_df(spark, [green_row(), green_row()]), yellow_df(spark, [yellow_row()]))
+    assert incremental.merge_staged_trips(spark, [batch], os.path.join(scratch_dir, "merge")).count() == 2
+
+
 def test_append_equals_one_shot_and_skips_recorded_batches(spark, sf_small, scratch_dir):
     feeds = TripFeeds(spark, sf_small)
     fhv = feeds.fhv()
