@@ -25,12 +25,12 @@ PARTITIONS = ("service_type", "pk_year", "pk_month")
 def store_staged_trips(tagged: DataFrame, target: str) -> DataFrame:
     """Store tagged taxi trips as table ``target``, replacing it in full; return it read back.
 
-    Adds ``pk_year`` and ``pk_month``, both NULL for a NULL pickup. Rows of a month are brought together
-    before they are written, so that a month has few files; a large month is still split over tasks.
+    Adds ``pk_year`` and ``pk_month``, both NULL for a NULL pickup. Rows are written by the tasks that
+    hold them: stage them with ``by_day``, so that a month has few files.
     """
     parts = extract_date_parts("pickup_datetime", ("year", "month"))
     dated = tagged.withColumns({"pk_year": parts["year"], "pk_month": parts["month"]})
-    return publish_table(dated.hint("rebalance", *[F.col(c) for c in PARTITIONS]), target, PARTITIONS)
+    return publish_table(dated, target, PARTITIONS)
 
 
 def source_version(*feeds: DataFrame) -> str:

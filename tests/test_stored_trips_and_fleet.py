@@ -93,6 +93,15 @@ def test_a_month_of_stored_trips_is_read_from_its_own_partition(spark, sf_small,
     assert again.schema == current_table(spark, scratch_dir).schema == stored.schema
 
 
+def test_storing_by_month_shuffles_each_trip_once(spark, sf_small, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(stored_trips, "publish_table", lambda df, *a: written.append(df) or df)
+    runs.staged_trips_partitioned_write(spark, sf_small, scratch_dir)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    # One shuffle for each feed's trips, and one for those without a pickup time.
+    assert plan.count("Exchange hashpartitioning") == 4 and "REBALANCE" not in plan
+
+
 def test_reports_from_stored_trips_are_stored_and_repeatable(spark, sf_small, scratch_dir):
     stored = runs.staged_trips_partitioned_write(spark, sf_small, f"{scratch_dir}/trips")
     zones = core.build_zone_dimension(spark.read.parquet(f"{sf_small}/taxi_zones.parquet"))
