@@ -140,6 +140,18 @@ def test_quality_ranking(spark, corpus):
         assert quality_ranking.keep_good(docs, quality_ranking.learn_ranking(some, known)).count() == docs.count()
 
 
+def test_quality_ranking_learns_from_every_label(spark, monkeypatch):
+    # Made-up texts: longer ones are good more often, but not always.
+    draw = random.Random(3)
+    sizes = [draw.randint(5, 60) for _ in range(9000)]
+    rows = [(i, prose("aa", size, draw), int(draw.random() < 0.3 + size / 100)) for i, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    monkeypatch.setattr(quality_ranking, "BLOCK", 1000)
+    model = quality_ranking.learn_ranking(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    predicted = quality_ranking.score(docs.select("text"), model).where("predicted = 0").count()
+    assert predicted == sum(quality == 0 for *_, quality in rows)
+
+
 def fewest_edits(item: list[int], words: list[int]) -> int:
     row = [0] * (len(words) + 1)
     for i, a in enumerate(item, 1):
