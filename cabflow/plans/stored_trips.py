@@ -26,7 +26,7 @@ def store_staged_trips(tagged: DataFrame, target: str) -> DataFrame:
     """Store tagged taxi trips as table ``target``, replacing it in full; return it read back.
 
     Adds ``pk_year`` and ``pk_month``, both NULL for a NULL pickup. Rows are written by the tasks that
-    hold them: stage them with ``by_day``, so that a month has few files.
+    hold them: stage them with ``by_month``, so that a month has few files.
     """
     parts = extract_date_parts("pickup_datetime", ("year", "month"))
     dated = tagged.withColumns({"pk_year": parts["year"], "pk_month": parts["month"]})

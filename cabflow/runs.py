@@ -34,10 +34,10 @@ def _feeds(spark: SparkSession, folder: str) -> TripFeeds:
     return TripFeeds(spark, folder)
 
 
-def _staged(spark: SparkSession, folder: str, by_day: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Green and yellow trips staged from the raw feeds; ``by_day`` for storing them by month."""
+def _staged(spark: SparkSession, folder: str, by_month: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Green and yellow trips staged from the raw feeds; ``by_month`` for storing them by month."""
     feeds = _feeds(spark, folder)
-    return staging.stage_green_trips(feeds.green(), by_day=by_day), staging.stage_yellow_trips(feeds.yellow(), by_day=by_day)
+    return staging.stage_green_trips(feeds.green(), by_month=by_month), staging.stage_yellow_trips(feeds.yellow(), by_month=by_month)
 
 
 def _stored_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def _stored_trips(spark: SparkSession, folder: str) -> DataFrame:
     version = stored_trips.source_version(feeds.green(), feeds.yellow())
     target = work_path(spark, "staged_trips", version)
     if last_version(spark, target) is None:
-        return stored_trips.store_staged_trips(core.tagged_taxi_trips(*_staged(spark, folder, by_day=True)), target)
+        return stored_trips.store_staged_trips(core.tagged_taxi_trips(*_staged(spark, folder, by_month=True)), target)
     return current_table(spark, target)
 
 
@@ -114,7 +114,7 @@ def tagged_taxi_trips(spark: SparkSession, folder: str) -> DataFrame:
 def staged_trips_partitioned_write(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stage both taxi feeds and store them by service and pickup month as table ``target``, replacing it in full."""
     target = target or model_table(spark, "staged_trips_partitioned_write")
-    return stored_trips.store_staged_trips(core.tagged_taxi_trips(*_staged(spark, folder, by_day=True)), target)
+    return stored_trips.store_staged_trips(core.tagged_taxi_trips(*_staged(spark, folder, by_month=True)), target)
 
 
 def refresh_taxi_reports_from_staging(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cabflow import runs
 from cabflow.operators.quality import QualityCheckError
-from cabflow.plans import core, fleet, reports, stored_trips
+from cabflow.plans import core, fleet, reports, staging, stored_trips
+from cabflow.schemas import YELLOW_RAW
 from cabflow.sources.sinks import current_table, publish_table
 from tests.helpers import df_bag
 
@@ -102,6 +104,20 @@ def test_storing_by_month_shuffles_each_trip_once(spark, sf_small, scratch_dir,
     assert plan.count("Exchange hashpartitioning") == 4 and "REBALANCE" not in plan
 
 
+def test_more_trips_are_staged_by_more_tasks(spark, monkeypatch):
+    rows = [{"VendorID": str(i % 2), "tpep_pickup_datetime": f"2019-01-{1 + i % 28:02d} 00:{i % 60:02d}:00", "fare_amount": str(i)} for i in range(2000)]
+    raw = spark.createDataFrame([{**dict.fromkeys(YELLOW_RAW.names), **row} for row in rows], YELLOW_RAW)
+    expected = df_bag(staging.stage_yellow_trips(raw))
+    assert len(expected) == 420
+    monkeypatch.setattr(staging, "TRIPS_PER_TASK", 50)
+    for by_month in (False, True):
+        staged = staging.stage_yellow_trips(raw, by_month=by_month)
+        plan = staged._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"Exchange hashpartitioning\([^)]*, 40\)", plan)
+        assert df_bag(staged) == expected
+    assert staging.sort_tasks(10**9) == 1000
+
+
 def test_reports_from_stored_trips_are_stored_and_repeatable(spark, sf_small, scratch_dir):
     stored = runs.staged_trips_partitioned_write(spark, sf_small, f"{scratch_dir}/trips")
     zones = core.build_zone_dimension(spark.read.parquet(f"{sf_small}/taxi_zones.parquet"))
