@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cabflow.config import fresh_work_path
 from cabflow.functions import pickup_month, pickup_year
-from cabflow.operators.relational import dedup_by_key, tag_service
+from cabflow.operators.relational import tag_service
 from cabflow.plans import core, marts, staging
 from cabflow.schemas import FHV_ZONE_TRIP_COLUMNS, TAGGED_TAXI_COLUMNS
 from cabflow.sources.batches import StoredBatches
@@ -37,9 +37,9 @@ def _staged_table(spark: SparkSession, state_dir: str) -> StoredBatches:
 
 
 def staged_batch(green_raw: DataFrame, yellow_raw: DataFrame) -> DataFrame:
-    """A batch's raw rows staged and tagged, with row digests and the stored table's partition columns."""
-    green = tag_service(staging.stage_green_trips(green_raw, keep_digest=True), core.GREEN_LABEL)
-    yellow = tag_service(staging.stage_yellow_trips(yellow_raw, keep_digest=True), core.YELLOW_LABEL)
+    """A batch's raw rows staged and tagged, repeated trips included, with row digests and the stored table's partition columns."""
+    green = tag_service(staging.stage_green_trips(green_raw, keep_digest=True, dedup=False), core.GREEN_LABEL)
+    yellow = tag_service(staging.stage_yellow_trips(yellow_raw, keep_digest=True, dedup=False), core.YELLOW_LABEL)
     return green.unionByName(yellow).withColumns({"pk_year": pickup_year("pickup_datetime"), "pk_month": pickup_month("pickup_datetime")})
 
 
@@ -55,6 +55,7 @@ def merge_staged_trips(spark: SparkSession, batches: Sequence[tuple[str, DataFra
         if batch_id in done:
             continue
         # Staged once, for the list of partitions and for the merge; far smaller as a table than as a checkpoint.
+        # The merge drops repeated trips, those within the batch as well, so each trip is shuffled once.
         incoming = publish_table(staged_batch(green_raw, yellow_raw), fresh_work_path(spark, "incoming_trips"))
         touched = incoming.select(*TAXI_PARTITIONS).distinct().collect()
         if not touched:
@@ -62,7 +63,8 @@ def merge_staged_trips(spark: SparkSession, batches: Sequence[tuple[str, DataFra
             continue
         stored = table.read(touched)
         rows = incoming if stored is None else stored.unionByName(incoming)
-        table.add(batch_id, dedup_by_key(rows, TAXI_KEY, staging.ROW_DIGEST), touched)
+        dated = F.col("pickup_datetime").isNotNull()
+        table.add(batch_id, staging.one_row_per_trip(rows.where(dated), rows.where(~dated), TAXI_KEY, by_month=True), touched)
     stored = table.read()
     if stored is None:
         raise ValueError("no trips have been merged yet")

@@ -52,6 +52,14 @@ def test_merge_keeps_no_uncompressed_copy_of_a_batch(spark, scratch_dir, monkeyp
     assert incremental.merge_staged_trips(spark, [batch], os.path.join(scratch_dir, "merge")).count() == 2
 
 
+def test_a_merge_shuffles_each_arriving_trip_once(spark, scratch_dir, monkeypatch):
+    publish, plans = incremental.publish_table, []
+    monkeypatch.setattr(incremental, "publish_table", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or publish(df, *a))
+    batch = ("00000", green_df(spark, [green_row(), green_row()]), yellow_df(spark, [yellow_row(), yellow_row()]))
+    assert incremental.merge_staged_trips(spark, [batch], os.path.join(scratch_dir, "merge")).count() == 2
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_append_equals_one_shot_and_skips_recorded_batches(spark, sf_small, scratch_dir):
     feeds = TripFeeds(spark, sf_small)
     fhv = feeds.fhv()
