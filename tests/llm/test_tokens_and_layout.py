@@ -44,6 +44,14 @@ def test_id_coding_round_trip():
         assert (token_files.decode_ids(*token_files.encode_ids(values), size) == values).all()
 
 
+def test_ids_of_a_vocabulary_are_stored_without_sorting_them(monkeypatch):
+    values = np.random.default_rng(3).integers(0, 50_000, 9_999).astype("<u4")
+    expected = token_files.encode_ids(np.append(values, np.uint32(1 << 31)))[2][: len(values)]
+    monkeypatch.setattr(np, "unique", None)
+    stored = token_files.encode_ids(values)
+    assert (token_files.decode_ids(*stored, len(values)) == values).all() and stored[2][: len(values)] == expected
+
+
 def test_token_files(spark, docs, ids, scratch_dir):
     path = f"{scratch_dir}/{uuid.uuid4().hex}"
     token_files.write_token_files(docs, path, tokenizer_path(), end_id=2)
